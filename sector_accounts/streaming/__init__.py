@@ -1,0 +1,2 @@
+"""Streaming: none. Provider data arrives as whole quarterly releases and every run
+recomputes its results from the stored tables, so all jobs are batch jobs."""
