@@ -53,31 +53,31 @@ def current_rows(df: DataFrame, dims: Sequence[str] | None = None) -> DataFrame:
     return cur.select(*[c for c in df.columns if c in cur.columns])
 
 
-def observation_conflicts(df: DataFrame, table_name: str, dims: Sequence[str] | None = None):
-    """Repeated rows and conflicting series-quarters per geo.
-
-    Returns ``(summary, conflicting_keys)``: the per-geo summary and the series-quarters
-    having at least two different non-NULL values. Rows are first reduced to distinct rows
-    with their multiplicity, then to series-quarters, so each stage shuffles pre-aggregated
-    data.
-    """
+def conflict_series(df: DataFrame, dims: Sequence[str] | None = None) -> DataFrame:
+    """Per series-quarter: ``n_rows``, ``n_distinct`` rows, lowest and highest value and
+    ``conflicting`` (two different non-NULL values). Rows are first reduced to distinct
+    rows with their multiplicity, so each stage shuffles pre-aggregated data."""
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
-    cols = [c for c in df.columns]
     clean = df.withColumn("value", clean_value("value"))
-    distinct_rows = clean.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    series = distinct_rows.groupBy(*dims, "time").agg(
+    distinct_rows = clean.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct_rows.groupBy(*dims, "time").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
     ).withColumn("conflicting", F.col("lo") < F.col("hi"))
+
+
+def conflict_summary(series: DataFrame, table_name: str) -> DataFrame:
+    """:func:`conflict_series` reduced per geo."""
     summary = series.groupBy("geo").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_distinct").alias("n_distinct"),
         F.count(F.lit(1)).alias("n_series_quarters"),
         count_if(F.col("conflicting")).alias("n_conflicting"),
         F.max(F.when(F.col("conflicting"), F.col("hi") - F.col("lo"))).alias("max_spread"),
-    ).select(
+    )
+    return summary.select(
         F.lit(table_name).alias("table_name"),
         "geo",
         F.col("n_rows").cast("long"),
@@ -86,8 +86,17 @@ def observation_conflicts(df: DataFrame, table_name: str, dims: Sequence[str] |
         F.col("n_conflicting").cast("long"),
         "max_spread",
     )
-    keys = series.where("conflicting").select(*dims, "time")
-    return summary, keys
+
+
+def observation_conflicts(df: DataFrame, table_name: str, dims: Sequence[str] | None = None):
+    """Repeated rows and conflicting series-quarters per geo.
+
+    Returns ``(summary, conflicting_keys)``: the per-geo summary and the series-quarters
+    having at least two different non-NULL values.
+    """
+    dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
+    series = conflict_series(df, dims)
+    return conflict_summary(series, table_name), series.where("conflicting").select(*dims, "time")
 
 
 def rows_matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from sector_accounts.plans.current_sql import (
     CURRENT_NF_TR_SQL,
     CURRENT_W2W_SQL,
 )
-from sector_accounts.schemas import observation_schema
+from sector_accounts.schemas import OBSERVATION_TABLES, observation_schema
 from sector_accounts.sources.tables import output_path, read_table
 
 
@@ -38,6 +38,24 @@ def write_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*cur.columns)
 
 
+def store_current_views(
+    spark: SparkSession, root: str, area: str = "run", names: tuple[str, ...] = OBSERVATION_TABLES
+) -> dict[str, DataFrame]:
+    """Compute the current view of every observation table once, store it partitioned by
+    geo in the shared folder, and return frames reading the stored views.
+
+    Every later check reads these files, so deduplication runs once per table and each
+    check's lineage starts at a stored table.
+    """
+    out = {}
+    for name in names:
+        schema = observation_schema(name)
+        path = output_path(spark, area, "current", name)
+        current_rows(read_table(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(path)
+        out[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return out
+
+
 def latest_observations_job(spark: SparkSession, root: str) -> DataFrame:
     """Current view of the non-financial transactions, stored partitioned by geo."""
     return write_current(spark, root, "nf_tr")
@@ -387,10 +405,12 @@ SELECT geo, instrument, creditor, debtor, time, asset, liability, asset - liabil
 
 
 def identity_scoreboard(spark: SparkSession, root: str) -> DataFrame:
-    """One line per country and identity check: rows, NULL residuals, breaches, largest."""
-    nf = current(spark, root, "nf_tr")
-    ft = current(spark, root, "f_tr")
-    bs, _, gl, oc = _stock_inputs(spark, root)
+    """One line per country and identity check: rows, NULL residuals, breaches, largest.
+
+    The current views are stored once and every check reads the stored copies, so seven
+    checks do not each deduplicate the tables again under their own filters."""
+    cur = store_current_views(spark, root, "scoreboard", ("nf_tr", "f_tr", "f_bs", "f_gl", "f_oc"))
+    nf, ft, bs, gl, oc = (cur[n] for n in ("nf_tr", "f_tr", "f_bs", "f_gl", "f_oc"))
     results = {
         "resources_uses": identities.resources_uses(nf),
         "resources_uses_full": identities.resources_uses_full(nf),

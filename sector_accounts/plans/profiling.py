@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sector_accounts.functions.values import clean_value
 from sector_accounts.operators import current as current_ops
@@ -100,20 +101,23 @@ def observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Repeated rows and conflicting series-quarters per table and country.
 
     The rows of every conflicting series-quarter are stored for review below the shared
-    folder (``quarantine/conflicts/<table>``).
+    folder (``quarantine/conflicts/<table>``). Each table is aggregated once: the
+    per-series-quarter result is kept while the quarantine and the per-country summary
+    are written from it, and the stored summaries are returned.
     """
-    summaries = []
+    paths = []
     for name in OBSERVATION_TABLES:
         df = read_table(spark, root, name)
         dims = list(OBSERVATION_DIMENSIONS[name])
-        summary, keys = current_ops.observation_conflicts(df, name, dims)
+        series = current_ops.conflict_series(df, dims).persist(StorageLevel.MEMORY_AND_DISK)
+        keys = series.where("conflicting").select(*dims, "time")
         rows = current_ops.join_on_keys(df.withColumn("value", clean_value("value")), keys, [*dims, "time"], "left_semi")
         rows.write.mode("overwrite").partitionBy("geo").parquet(output_path(spark, "quarantine", "conflicts", name))
-        summaries.append(summary)
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        path = output_path(spark, "profiles", "conflicts", name)
+        current_ops.conflict_summary(series, name).write.mode("overwrite").parquet(path)
+        series.unpersist()
+        paths.append(path)
+    return spark.read.parquet(*paths)
 
 
 def _conflicts_sql() -> str:

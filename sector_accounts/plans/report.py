@@ -13,27 +13,12 @@ from pyspark.sql import functions as F
 from sector_accounts.operators import identities, profile, quality, slices, stocks, summaries, symmetry
 from sector_accounts.operators.current import current_rows, join_on_keys
 from sector_accounts.operators.model import map_model_variables
+from sector_accounts.plans.identity_checks import store_current_views
 from sector_accounts.schemas import OBSERVATION_TABLES, RESIDENT_SECTORS, TOLERANCE, observation_schema
 from sector_accounts.sources import datasets, fetch_log, reports, sdmx_csv
 from sector_accounts.sources.tables import output_path, read_table
 
 
-def store_current_views(spark: SparkSession, root: str, area: str = "run") -> dict[str, DataFrame]:
-    """Compute the current view of every observation table once, store it partitioned by
-    geo in the shared folder, and return frames reading the stored views.
-
-    Every later check reads these files, so deduplication runs once per table and each
-    check's lineage starts at a stored table.
-    """
-    out = {}
-    for name in OBSERVATION_TABLES:
-        schema = observation_schema(name)
-        path = output_path(spark, area, "current", name)
-        current_rows(read_table(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(path)
-        out[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return out
-
-
 def _run_paths(spark: SparkSession, area: str = "run") -> dict[str, str]:
     return {name: output_path(spark, area, "current", name) for name in OBSERVATION_TABLES}
 
