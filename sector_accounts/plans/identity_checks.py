@@ -20,18 +20,18 @@ from sector_accounts.plans.current_sql import (
     CURRENT_W2W_SQL,
 )
 from sector_accounts.schemas import OBSERVATION_TABLES, observation_schema
-from sector_accounts.sources.tables import output_path, read_table
+from sector_accounts.sources.tables import output_path, read_series, read_table
 
 
 def current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current view of one delivered observation table."""
-    return current_rows(read_table(spark, root, name))
+    return current_rows(read_series(spark, root, name))
 
 
 def write_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Compute the current view of ``name``, store it in the shared folder overwriting the
     previous one, partitioned by geo, and return the stored rows."""
-    cur = latest_observations(read_table(spark, root, name))
+    cur = latest_observations(read_series(spark, root, name))
     path = output_path(spark, "current", name)
     cur.write.mode("overwrite").partitionBy("geo").parquet(path)
     schema = observation_schema(name).add("n_rows", "long")
@@ -51,7 +51,7 @@ def store_current_views(
     for name in names:
         schema = observation_schema(name)
         path = output_path(spark, area, "current", name)
-        current_rows(read_table(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(path)
+        current_rows(read_series(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(path)
         out[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return out
 

@@ -10,7 +10,7 @@ from sector_accounts.functions.values import clean_value
 from sector_accounts.operators import current as current_ops
 from sector_accounts.operators import profile
 from sector_accounts.schemas import OBSERVATION_DIMENSIONS, OBSERVATION_TABLES, PROVIDER_TABLES, observation_schema
-from sector_accounts.sources.tables import output_path, read_table
+from sector_accounts.sources.tables import output_path, read_series, read_table
 
 
 def _tables(spark: SparkSession, root: str, names=OBSERVATION_TABLES) -> dict[str, DataFrame]:
@@ -107,7 +107,7 @@ def observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """
     paths = []
     for name in OBSERVATION_TABLES:
-        df = read_table(spark, root, name)
+        df = read_series(spark, root, name)
         dims = list(OBSERVATION_DIMENSIONS[name])
         series = current_ops.conflict_series(df, dims).persist(StorageLevel.MEMORY_AND_DISK)
         keys = series.where("conflicting").select(*dims, "time")

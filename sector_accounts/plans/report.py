@@ -16,7 +16,7 @@ from sector_accounts.operators.model import map_model_variables
 from sector_accounts.plans.identity_checks import store_current_views
 from sector_accounts.schemas import OBSERVATION_TABLES, RESIDENT_SECTORS, TOLERANCE, observation_schema
 from sector_accounts.sources import datasets, fetch_log, reports, sdmx_csv
-from sector_accounts.sources.tables import output_path, read_table
+from sector_accounts.sources.tables import output_path, read_series, read_table
 
 
 def _run_paths(spark: SparkSession, area: str = "run") -> dict[str, str]:
@@ -181,7 +181,7 @@ def notebook_checks_run(spark: SparkSession, root: str) -> DataFrame:
     """
     decoded = sdmx_csv.decode_lines(sdmx_csv.payload_lines(read_table(spark, root, "payloads")))
     fetched = sdmx_csv.observations(decoded)
-    cur = {n: current_rows(read_table(spark, root, n)) for n in OBSERVATION_TABLES}
+    cur = {n: current_rows(read_series(spark, root, n)) for n in OBSERVATION_TABLES}
     chosen = {n: slices.filter_preferred_units(df) for n, df in cur.items()}
     labelled_nf = map_model_variables(chosen["nf_tr"])
     labelled_f = map_model_variables(chosen["f_tr"], exact_first=False)

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_accounts.functions.values import clean_value
-from sector_accounts.schemas import observation_schema
+from sector_accounts.schemas import dimensions_of, observation_schema
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One delivered table, stored as ``<root>/<name>.parquet``, spread over the cluster."""
-    return spread(spark, spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    """One delivered table, stored as ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` itself when its scan already has a split per core; otherwise hash-partitioned
-    on all its columns over ``defaultParallelism`` tasks.
+    on ``keys`` over ``defaultParallelism`` tasks.
 
     Parquet splits no finer than a row group, so a table written as one file with one or
     two row groups is scanned by one or two tasks, and the map side of every aggregation
-    on it runs there. Hashing on the row itself is deterministic, so a retried task gets
-    the same rows. Large inputs arrive in many splits and pass unchanged.
+    on it runs there. With ``keys`` the grouping keys of the aggregation that follows,
+    the aggregation reuses this partitioning and plans no shuffle of its own. Large inputs
+    arrive in many splits and pass unchanged.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *[F.col(c) for c in df.columns])
+    return df.repartition(cores, *[F.col(c) for c in keys])
+
+
+def read_series(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An observation table for work on whole rows, spread on its series key and time."""
+    df = read_table(spark, root, name)
+    return spread(spark, df, [*[d for d in dimensions_of(df.columns) if d != "time"], "time"])
 
 
 def read_observations(spark: SparkSession, root: str, name: str) -> DataFrame:
