@@ -26,8 +26,12 @@ def spread(spark: SparkSession, df: DataFrame, keys: Sequence[str]) -> DataFrame
     the aggregation reuses this partitioning and plans no shuffle of its own. Large inputs
     arrive in many splits and pass unchanged.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect) plans the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *[F.col(c) for c in keys])
 
