@@ -75,3 +75,24 @@ def test_optional_empty_dataset_is_skipped(spark, tmp_path):
     empty = spark.createDataFrame([], observation_schema("f_gl"))
     assert datasets.write_dataset(empty, str(tmp_path / "f_gl"), optional=True) is None
     assert not (tmp_path / "f_gl").exists()
+
+
+def test_read_sdmx_csv_files(spark):
+    import os
+    import tempfile
+
+    from sector_accounts.sources.sdmx_csv import read_sdmx_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("DATAFLOW,FREQ,GEO,TIME_PERIOD,OBS_VALUE,OBS_FLAG\n"
+                "ESTAT:DS(1.0),Q,PL,2021-Q3,1.5,p\n"
+                "ESTAT:DS(1.0),Q,PL,2021-Q4,NaN,\n"
+                "ESTAT:DS(1.0),Q,PL,2022-Q1,,\n")
+    rows = sorted(read_sdmx_csv(spark, folder).drop("source_file").collect(), key=lambda r: r.time)
+    assert [tuple(r) for r in rows] == [
+        ("Q", "PL", dt.date(2021, 7, 1), 1.5, "p", "DS"),
+        ("Q", "PL", dt.date(2021, 10, 1), None, None, "DS"),
+        ("Q", "PL", dt.date(2022, 1, 1), None, None, "DS"),
+    ]
+    assert read_sdmx_csv(spark, folder, dataset="OTHER").select("dataset").distinct().first()[0] == "OTHER"
