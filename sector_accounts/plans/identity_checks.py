@@ -6,6 +6,8 @@ the latest provider revision winning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +47,20 @@ def store_current_views(
     geo in the shared folder, and return frames reading the stored views.
 
     Every later check reads these files, so deduplication runs once per table and each
-    check's lineage starts at a stored table.
+    check's lineage starts at a stored table. The tables are independent, so their jobs
+    are submitted together and a small table's job fills cores a large one leaves idle.
     """
+    paths = {name: output_path(spark, area, "current", name) for name in names}
+
+    def store(name: str) -> None:
+        current_rows(read_series(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        list(pool.map(store, names))
     out = {}
     for name in names:
         schema = observation_schema(name)
-        path = output_path(spark, area, "current", name)
-        current_rows(read_series(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(path)
-        out[name] = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        out[name] = spark.read.schema(schema).parquet(paths[name]).select(*schema.fieldNames())
     return out
 
 
