@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +67,16 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, in this library's own area."""
     return "/".join([shared_dir(spark), "sector_accounts", *parts])
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path below the shared folder that no other call, run or input root ever gets."""
+    return output_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+
+
+def store(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` written once to a new path and read back: its lineage ends there, and losing an
+    executor costs no recomputation of it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
