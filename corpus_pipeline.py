@@ -7,7 +7,6 @@ returns those that it keeps, with all their columns; the last one returns packed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sector_accounts.llm import exact_dedup, jaccard_join, language_id, packing, toxicity
 from sector_accounts.llm.tokens import tokenizer_file
@@ -21,17 +20,18 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    scored = toxicity.score(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
-    return _keep(docs, scored.where(F.col("score") < toxicity.THRESHOLD))
+    score = toxicity.scorer(spark, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
+    return docs.where(score("text") < toxicity.THRESHOLD)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus knows."""
-    return _keep(docs, language_id.identify(docs, language_id.fit(docs)).where(~F.col("rejected")))
+    identify = language_id.identifier(spark, language_id.fit(docs))
+    return docs.where(~identify("text")["rejected"])
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of equal texts."""
+    """The first document of each group of equal texts; rows without an id are dropped."""
     digests = store(exact_dedup.text_digests(docs), "text_digests")
     return _keep(docs, exact_dedup.deduplicate(digests, exact_dedup.first_half(digests)).where("kept"))
 

@@ -8,13 +8,13 @@ cosine. Texts further away from it than any sampled text of their length are rej
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -137,24 +137,22 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
     )
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (cosine) and ``rejected`` of every whole text. Texts
-    without letters, NULL ones too, are ``und`` and rejected; repeated rows and NULL ids are
-    passed on and other columns ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
+def identifier(spark: SparkSession, model: LanguageModel) -> Callable[..., Column]:
+    """A column function from whole texts to ``lang_pred``, ``score`` (cosine) and ``rejected``.
+    Texts without letters, NULL ones too, are ``und`` and rejected."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(text) for text in batch.column(1).to_pylist()]
-            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score", "rejected"])
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text) for text in texts.to_pylist()]
+        columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
-    return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(
-        run, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+    return lambda text: identify(F.col(text).cast("string"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of them."""
     docs = read_table(spark, root, "documents")
-    return identify(docs, fit(docs)).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    found = docs.select("doc_id", identifier(spark, fit(docs))("text").alias("found"))
+    return found.select("doc_id", held_out().alias("held_out"), "found.*")

@@ -10,12 +10,12 @@ those posteriors scores all texts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_accounts.llm.samples import held_out
@@ -140,22 +140,20 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxicity
     return ToxicityModel({v: float(w) for v, w in zip(voters, weights, strict=True)}, bias)
 
 
-def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher for toxic) of every whole text. NULL and empty
-    texts get the score of a text without any sign; repeated rows and NULL ids are passed on
-    and other columns ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
+def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[..., Column]:
+    """A column function from whole texts to scores between 0 and 1, higher for toxic ones. NULL
+    and empty texts get the score of a text without any sign."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
-    return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, f"doc_id {kind}, score double")
+    return lambda text: score(F.col(text).cast("string"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of two thirds of them."""
     docs = read_table(spark, root, "documents")
-    scored = score(docs, fit(docs, read_table(spark, root, "labels")))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    score = scorer(spark, fit(docs, read_table(spark, root, "labels")))
+    return docs.select("doc_id", score("text").alias("score")).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
