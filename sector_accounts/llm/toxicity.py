@@ -74,13 +74,14 @@ def label_model(votes: np.ndarray, gold: np.ndarray, steps: int = 20) -> np.ndar
 
 def linear_classifier(x: np.ndarray, y: np.ndarray, steps: int = 1000, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient descent; weights and bias."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype("f4")
-    rate = 4 / max(np.linalg.norm(x.T @ x, 2) / len(x), 1e-9)
-    w = ahead = np.zeros(x.shape[1])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype("f4")
+    rate = np.float32(4 / max(np.linalg.norm(x.T @ x, 2) / len(x), 1e-9))
+    w = ahead = np.zeros(x.shape[1], "f4")
+    y = y.astype("f4")
     for step in range(steps):
         gradient = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / len(x) + penalty * ahead
         last, w = w, ahead - rate * gradient
-        ahead = w + step / (step + 3) * (w - last)
+        ahead = w + np.float32(step / (step + 3)) * (w - last)
     return w[:-1], float(w[-1])
 
 
