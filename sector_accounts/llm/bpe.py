@@ -11,19 +11,22 @@ import json
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_accounts.llm.lexicon import Lexicon, compile_lexicon
-from sector_accounts.llm.tokens import byte_characters, encode_column, split_parts, tokenizer_file, word_encoder
-from sector_accounts.sources.tables import read_table, scratch_path
+from sector_accounts.llm.tokens import byte_characters, encode_column, gather, split_parts, tokenizer_file, word_encoder
+from sector_accounts.sources.tables import read_table, scratch_path, store
 
 TOKENIZER = "byte_bpe_50k.json"
 
-#: Most frequent words that the automaton holds.
-LEXICON_WORDS = 1 << 17
+#: The automaton holds the words that make up at least this share of all occurrences; so there
+#: can be no more than its inverse of them.
+LEXICON_SHARE = 1 / (1 << 20)
 
 _lexicons: dict[str, Lexicon] = {}
 
@@ -40,14 +43,15 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def share_lexicon(docs: DataFrame, spec: str, text_col: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words and hand the file to all executors; its name.
+def share_lexicon(docs: DataFrame, spec: str, text_col: str = "text", share: float = LEXICON_SHARE) -> str:
+    """Compile the words that make up ``share`` of all occurrences or more and hand the file to all executors; its name.
 
     The file lies in the shared folder, from where executors that join later fetch it too.
     """
     spark = docs.sparkSession
-    frequent = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(size).select("word").collect()
-    words = [r.word for r in frequent]
+    counts = store(word_counts(docs, text_col), "word_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    words = [r.word for r in counts.where(F.col("n") >= max(2, share * total)).select("word").collect()]
     data = compile_lexicon(dict(zip(words, word_encoder(spec, lower=False)(words), strict=True)))
     name = f"lexicon-{uuid.uuid4().hex}"
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -105,8 +109,12 @@ def decode(encoded: DataFrame, spec: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
+        sizes = np.array([len(t) for t in table], "i8")
+        starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table), "u1")
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ())).decode("utf-8", "replace") for ids in batch.column(1)]
+            ids, ends = batch.column(1).flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy())])
+            data, ends = gather(letters, starts[ids], sizes[ids]).tobytes(), np.concatenate([[0], np.cumsum(sizes[ids])])[ends].tolist()
+            texts = [data[i:j].decode("utf-8", "replace") for i, j in zip(ends, ends[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")

@@ -85,23 +85,29 @@ def word_encoder(spec: str, lower: bool) -> WordEncoder:
     return _encoders[key]
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values`` one after the other, each given by its start and size."""
+    used = sizes > 0
+    starts, sizes = starts[used], sizes[used]
+    if not len(sizes):
+        return values[:0]
+    # Places go up by one inside a stretch and jump at the start of the next.
+    step = np.ones(sizes.sum(), "i8")
+    step[0] = starts[0]
+    step[np.cumsum(sizes)[:-1]] = starts[1:] - starts[:-1] - sizes[:-1] + 1
+    return values[np.cumsum(step, out=step)]
+
+
 def encode_column(words: pa.ListArray, encode: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of texts that are given as lists of words: where each text's ids end, led by 0, and
     the ids of all texts in a row. ``encode`` gets every distinct word once."""
     coded = words.flatten().dictionary_encode()
     ids = encode(coded.dictionary.to_pylist())
     sizes = np.array([len(i) // 4 for i in ids], "i8")
-    starts, values = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
     place = coded.indices.to_numpy()
-    count = sizes[place]
-    ends = np.concatenate([[0], np.cumsum(count)])
-    # The ids of one word follow each other: its first place, then steps of one.
-    step = np.ones(ends[-1], "i8")
-    used = np.flatnonzero(count)
-    first = starts[place[used]]
-    step[ends[used]] = first - np.concatenate([[0], first[:-1] + count[used][:-1] - 1]) if len(used) else 0
+    ends = np.concatenate([[0], np.cumsum(sizes[place])])
     offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return ends[offsets], values[np.cumsum(step)] if len(step) else values[:0]
+    return ends[offsets], gather(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(sizes) - sizes)[place], sizes[place])
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -116,4 +122,9 @@ def split_parts(texts: pa.Array) -> pa.ListArray:
     # A mark that no text of the column holds.
     mark = next(c for c in map(chr, range(0x10FFFF, 0xFFFFF, -1)) if not pc.any(pc.match_substring(texts, c)).as_py())
     space = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-    return pc.split_pattern(pc.replace_substring_regex(texts, f"([^{space}])([ \n])", rf"\1{mark}\2"), mark)
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", f"{mark} "), "\n", f"{mark}\n")
+    runs = pc.match_substring_regex(texts, f"[{space}][{space}]")
+    if pc.any(runs).as_py():
+        careful = pc.replace_substring_regex(texts.filter(runs), f"([^{space}])([ \n])", rf"\1{mark}\2")
+        marked = pc.replace_with_mask(marked, runs, careful)
+    return pc.split_pattern(marked, mark)
