@@ -23,6 +23,13 @@ REPAIRS = (
 )
 
 
+def repaired_text(text: Column) -> Column:
+    """A text after all repairs, in order."""
+    for _, pattern, replacement in REPAIRS:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def repair_json(docs: DataFrame, col: str = "text") -> DataFrame:
     """Applies the text repairs in order and counts each kind of fix.
 
@@ -89,23 +96,18 @@ def cell_counts(col: Column) -> tuple[Column, Column]:
     )
 
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
-# A cell: its type, then (lazily) its source, either a JSON string or an array cut at the
-# first closing bracket.
-CELL_PATTERN = r'"cell_type"\s*:\s*"(code|markdown)"[\s\S]*?"source"\s*:\s*(' + _STRING + r"|\[[^\]]*\])"
+# A JSON string. Possessive repetition never steps back, so its length costs no stack.
+JSON_STRING = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
+
+# The type of a cell and what follows its next "source": one string, or all up to a bracket.
+CELL_PATTERN = rf'"cell_type"\s*+:\s*+"(code|markdown)"[\s\S]*?"source"\s*+:\s*+({JSON_STRING}|\[[^\]]*+\])'
 
 
 def _decode_source(src: Column) -> Column:
-    as_array = F.from_json(src, "array<string>")
-    as_string = F.from_json(F.concat(F.lit("["), src, F.lit("]")), "array<string>").getItem(0)
-    fragments = F.regexp_extract_all(src, F.lit(r'"((?:[^"\\]|\\.)*)"'), 1)
-    decoded = F.transform(
-        fragments,
-        lambda f: F.coalesce(F.from_json(F.concat(F.lit('["'), f, F.lit('"]')), "array<string>").getItem(0), f),
-    )
-    return F.when(src.startswith("["), F.coalesce(F.array_join(as_array, ""), F.array_join(decoded, ""))).otherwise(
-        F.coalesce(as_string, F.array_join(decoded, ""))
-    )
+    """The JSON strings of a source put together; one that does not parse stays as written."""
+    strings = F.regexp_extract_all(src, F.lit(JSON_STRING), F.lit(0))
+    plain = lambda s: F.coalesce(F.from_json(F.concat(F.lit("["), s, F.lit("]")), "array<string>")[0], F.substring(s, F.lit(2), F.length(s) - 2))
+    return F.array_join(F.transform(strings, plain), "")
 
 
 def salvaged_cells(col: Column) -> Column:
@@ -154,11 +156,10 @@ def rebuild_document(cells: Column) -> Column:
 def recover_documents(docs: DataFrame, text: str = "text", checkpoint: str = "checkpoint") -> DataFrame:
     """The first sound version of each document: its checkpoint copy, the repaired text, or a
     rebuild from salvaged cells; else failed. Reports the route and the cell counts."""
-    repaired = repair_json(docs.select("doc_id", text), text).select("doc_id", "repaired")
-    d = docs.join(repaired, "doc_id", "left")
+    d = docs.withColumn("repaired", repaired_text(F.col(text)))
     ck_ok = is_sound(F.col(checkpoint))
     rep_ok = is_sound(F.col("repaired"))
-    found = salvaged_cells(F.col(text))
+    found = F.when(~ck_ok & ~rep_ok, salvaged_cells(F.col(text)))
     has_cells = F.coalesce(F.size(found) > 0, F.lit(False))
     route = (
         F.when(ck_ok, F.lit("checkpoint"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sector_accounts.operators import documents
-from sector_accounts.sources.tables import output_path, read_table
+from sector_accounts.sources.tables import read_table, scratch_path
 
 
 def repair_json(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +27,6 @@ def recover_documents(spark: SparkSession, root: str) -> DataFrame:
     result reports the route taken per document.
     """
     rec = documents.recover_documents(read_table(spark, root, "json_docs"))
-    path = output_path(spark, "documents", "recovered")
-    rec.write.mode("overwrite").parquet(path)
+    path = scratch_path(spark, "documents", "recovered")
+    rec.write.parquet(path)
     return spark.read.schema(rec.schema).parquet(path)

@@ -22,38 +22,38 @@ from sector_accounts.plans.current_sql import (
     CURRENT_W2W_SQL,
 )
 from sector_accounts.schemas import OBSERVATION_TABLES, observation_schema
-from sector_accounts.sources.tables import output_path, read_series, read_table
+from sector_accounts.sources.tables import read_table, scratch_path
 
 
 def current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current view of one delivered observation table."""
-    return current_rows(read_series(spark, root, name))
+    return current_rows(read_table(spark, root, name))
 
 
 def write_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Compute the current view of ``name``, store it in the shared folder overwriting the
-    previous one, partitioned by geo, and return the stored rows."""
-    cur = latest_observations(read_series(spark, root, name))
-    path = output_path(spark, "current", name)
-    cur.write.mode("overwrite").partitionBy("geo").parquet(path)
+    """Compute the current view of ``name``, store it in the shared folder, partitioned by geo, and return the stored rows."""
+    cur = latest_observations(read_table(spark, root, name))
+    path = scratch_path(spark, "current", name)
+    cur.write.partitionBy("geo").parquet(path)
     schema = observation_schema(name).add("n_rows", "long")
     return spark.read.schema(schema).parquet(path).select(*cur.columns)
 
 
 def store_current_views(
-    spark: SparkSession, root: str, area: str = "run", names: tuple[str, ...] = OBSERVATION_TABLES
+    spark: SparkSession, root: str, names: tuple[str, ...] = OBSERVATION_TABLES, folder: str | None = None
 ) -> dict[str, DataFrame]:
     """Compute the current view of every observation table once, store it partitioned by
-    geo in the shared folder, and return frames reading the stored views.
+    geo in ``folder``, a new one unless given, and return frames reading the stored views.
 
     Every later check reads these files, so deduplication runs once per table and each
     check's lineage starts at a stored table. The tables are independent, so their jobs
     are submitted together and a small table's job fills cores a large one leaves idle.
     """
-    paths = {name: output_path(spark, area, "current", name) for name in names}
+    folder = folder or scratch_path(spark, "current")
+    paths = {name: f"{folder}/{name}" for name in names}
 
     def store(name: str) -> None:
-        current_rows(read_series(spark, root, name)).write.mode("overwrite").partitionBy("geo").parquet(paths[name])
+        current_rows(read_table(spark, root, name)).write.partitionBy("geo").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         list(pool.map(store, names))
@@ -417,7 +417,7 @@ def identity_scoreboard(spark: SparkSession, root: str) -> DataFrame:
 
     The current views are stored once and every check reads the stored copies, so seven
     checks do not each deduplicate the tables again under their own filters."""
-    cur = store_current_views(spark, root, "scoreboard", ("nf_tr", "f_tr", "f_bs", "f_gl", "f_oc"))
+    cur = store_current_views(spark, root, ("nf_tr", "f_tr", "f_bs", "f_gl", "f_oc"))
     nf, ft, bs, gl, oc = (cur[n] for n in ("nf_tr", "f_tr", "f_bs", "f_gl", "f_oc"))
     results = {
         "resources_uses": identities.resources_uses(nf),

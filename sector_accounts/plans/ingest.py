@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sector_accounts.operators import slices
 from sector_accounts.schemas import observation_schema
 from sector_accounts.sources import archive, datasets, fetch_log, sdmx_csv
-from sector_accounts.sources.tables import output_path, read_table
+from sector_accounts.sources.tables import kept_path, read_table, scratch_path, store
 
 
 def fetch_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +27,8 @@ FROM e GROUP BY dataset
 def resume_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Requests that never succeeded; the list is stored for the next run to fetch."""
     todo = fetch_log.resume_fetch(read_table(spark, root, "fetch_events"))
-    path = output_path(spark, "fetch", "resume")
-    todo.write.mode("overwrite").parquet(path)
+    path = scratch_path(spark, "fetch", "resume")
+    todo.write.parquet(path)
     return spark.read.schema(todo.schema).parquet(path)
 
 
@@ -68,20 +68,19 @@ def ingest_nf_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Decode raw SDMX-CSV replies of non-financial accounts into observation rows.
 
     Rejected lines go to ``quarantine/payload_lines``; the observations are stored as the
-    ``nf_tr_ingested`` dataset, partitioned by geo, replacing the previous one.
+    ``nf_tr_ingested`` dataset of the run, partitioned by geo.
     """
-    decoded = sdmx_csv.decode_lines(sdmx_csv.payload_lines(read_table(spark, root, "payloads")))
-    decoded = decoded.checkpoint() if spark.sparkContext.getCheckpointDir() else decoded
-    sdmx_csv.rejected(decoded).write.mode("overwrite").parquet(output_path(spark, "quarantine", "payload_lines"))
+    decoded = store(sdmx_csv.decode_lines(sdmx_csv.payload_lines(read_table(spark, root, "payloads"))), "decoded_lines")
+    sdmx_csv.rejected(decoded).write.parquet(scratch_path(spark, "quarantine", "payload_lines"))
     obs = sdmx_csv.observations(decoded)
-    path = output_path(spark, "datasets", "nf_tr_ingested")
-    obs.write.mode("overwrite").partitionBy("geo").parquet(path)
+    path = scratch_path(spark, "datasets", "nf_tr_ingested")
+    obs.write.partitionBy("geo").parquet(path)
     return spark.read.schema(obs.schema).parquet(path).select(*obs.columns)
 
 
 def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Keep every non-empty raw reply in the archive, with its size and checksum."""
-    return archive.archive_payloads(read_table(spark, root, "payloads"), output_path(spark, "archive", "payloads"))
+    return archive.archive_payloads(read_table(spark, root, "payloads"), kept_path(spark, root, "archive", "payloads"))
 
 
 ARCHIVE_PAYLOADS_SQL = """
@@ -92,7 +91,7 @@ FROM payloads WHERE content IS NOT NULL AND octet_length(content) > 0
 
 def write_observations(spark: SparkSession, root: str) -> DataFrame:
     """Store the non-financial table as a dataset partitioned by country; per-country counts."""
-    return datasets.write_dataset(read_table(spark, root, "nf_tr"), output_path(spark, "datasets", "nf_tr"))
+    return datasets.write_dataset(read_table(spark, root, "nf_tr"), scratch_path(spark, "datasets", "nf_tr"))
 
 
 WRITE_OBSERVATIONS_SQL = """
@@ -102,7 +101,7 @@ SELECT geo, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE value IS NULL OR isnan(va
 
 def read_observations(spark: SparkSession, root: str) -> DataFrame:
     """Store the other-changes table (optional, skipped when empty) and read it back."""
-    path = output_path(spark, "datasets", "f_oc")
+    path = scratch_path(spark, "datasets", "f_oc")
     datasets.write_dataset(read_table(spark, root, "f_oc"), path, optional=True)
     return datasets.read_dataset(spark, path, observation_schema("f_oc"))
 

@@ -10,7 +10,7 @@ from sector_accounts.functions.values import clean_value
 from sector_accounts.operators import current as current_ops
 from sector_accounts.operators import profile
 from sector_accounts.schemas import OBSERVATION_DIMENSIONS, OBSERVATION_TABLES, PROVIDER_TABLES, observation_schema
-from sector_accounts.sources.tables import output_path, read_series, read_table
+from sector_accounts.sources.tables import read_table, scratch_path
 
 
 def _tables(spark: SparkSession, root: str, names=OBSERVATION_TABLES) -> dict[str, DataFrame]:
@@ -107,14 +107,14 @@ def observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """
     paths = []
     for name in OBSERVATION_TABLES:
-        df = read_series(spark, root, name)
+        df = read_table(spark, root, name)
         dims = list(OBSERVATION_DIMENSIONS[name])
         series = current_ops.conflict_series(df, dims).persist(StorageLevel.MEMORY_AND_DISK)
         keys = series.where("conflicting").select(*dims, "time")
         rows = current_ops.join_on_keys(df.withColumn("value", clean_value("value")), keys, [*dims, "time"], "left_semi")
-        rows.write.mode("overwrite").partitionBy("geo").parquet(output_path(spark, "quarantine", "conflicts", name))
-        path = output_path(spark, "profiles", "conflicts", name)
-        current_ops.conflict_summary(series, name).write.mode("overwrite").parquet(path)
+        rows.write.partitionBy("geo").parquet(scratch_path(spark, "quarantine", "conflicts", name))
+        path = scratch_path(spark, "profiles", "conflicts", name)
+        current_ops.conflict_summary(series, name).write.parquet(path)
         series.unpersist()
         paths.append(path)
     return spark.read.parquet(*paths)

@@ -29,8 +29,8 @@ SELECT geo, anchor, time, unit, side, s_adj, value FROM r WHERE rn = 1
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Six pass/fail rules per country deciding whether its data may be published.
 
-    ``operators.quality.enforce_quality_gate`` fails a run on these rows; the verification
-    run applies it after storing its report.
+    The verification run (``plans.report.run_verification``) fails on these rows after it has
+    stored its report.
     """
     return ops.quality_gate(current(spark, root, "nf_tr"), current(spark, root, "f_tr"), current(spark, root, "f_bs"))
 

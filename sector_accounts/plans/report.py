@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +17,18 @@ from sector_accounts.operators.model import map_model_variables
 from sector_accounts.plans.identity_checks import store_current_views
 from sector_accounts.schemas import OBSERVATION_TABLES, RESIDENT_SECTORS, TOLERANCE, observation_schema
 from sector_accounts.sources import datasets, fetch_log, reports, sdmx_csv
-from sector_accounts.sources.tables import output_path, read_series, read_table
-
-
-def _run_paths(spark: SparkSession, area: str = "run") -> dict[str, str]:
-    return {name: output_path(spark, area, "current", name) for name in OBSERVATION_TABLES}
+from sector_accounts.sources.tables import kept_path, read_table, scratch_path, store
 
 
 def artifact_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Existence, size and SHA-256 of each data file stored by a verification run."""
-    store_current_views(spark, root)
-    return reports.artifact_manifest(spark, _run_paths(spark))
+    folder = scratch_path(spark, "current")
+    store_current_views(spark, root, folder=folder)
+    return reports.artifact_manifest(spark, _view_paths(folder))
+
+
+def _view_paths(folder: str) -> dict[str, str]:
+    return {name: f"{folder}/{name}" for name in OBSERVATION_TABLES}
 
 
 def _per_geo(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
@@ -41,7 +43,8 @@ def verification_report(spark: SparkSession, root: str, run_ts=None) -> DataFram
     holds the fetch summary, the stored datasets, the scope and the overall status.
     """
     raw = {n: read_table(spark, root, n) for n in OBSERVATION_TABLES}
-    cur = store_current_views(spark, root)
+    folder = scratch_path(spark, "current")
+    cur = store_current_views(spark, root, folder=folder)
     nf, ft, fb, gl, oc, w2w = (cur[n] for n in OBSERVATION_TABLES)
 
     schema_flags = profile.schema_checks(raw["nf_tr"], raw["f_tr"], raw["f_bs"]).select(
@@ -68,7 +71,7 @@ def verification_report(spark: SparkSession, root: str, run_ts=None) -> DataFram
     sym = symmetry.w2w_symmetry(w2w).select("geo", F.struct("time", "asset", "liability", "residual").alias("w2w_symmetry"))
     anchors = _per_geo(quality.anchor_row(nf, ft), "anchors", ["anchor", "time", "unit", "side", "s_adj", "value"])
     finger = quality.sample_fingerprint(raw["nf_tr"]).select("geo", F.struct("n_rows", "sha256").alias("fingerprint"))
-    gate_rows = quality.quality_gate(nf, ft, fb)
+    gate_rows = store(quality.quality_gate(nf, ft, fb), "quality_gate")
     gate = gate_rows.groupBy("geo").agg(
         F.array_sort(F.collect_list(F.struct("rule", "passed"))).alias("gate"), F.max("status").alias("status")
     )
@@ -88,7 +91,7 @@ def verification_report(spark: SparkSession, root: str, run_ts=None) -> DataFram
     fetch = fetch_log.fetch_summary(read_table(spark, root, "fetch_events")).agg(
         F.array_sort(F.collect_list(F.struct("dataset", "attempted", "ok", "failed"))).alias("fetch")
     )
-    files = reports.artifact_manifest(spark, _run_paths(spark)).groupBy("dataset").agg(
+    files = reports.artifact_manifest(spark, _view_paths(folder)).groupBy("dataset").agg(
         F.count("path").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
     )
     artifacts = files.agg(F.array_sort(F.collect_list(F.struct("dataset", "n_files", "n_bytes"))).alias("artifacts"))
@@ -117,7 +120,7 @@ def verification_report(spark: SparkSession, root: str, run_ts=None) -> DataFram
 def write_report(spark: SparkSession, root: str) -> DataFrame:
     """Save the verification report with its scope as JSON and return it as read back."""
     report = verification_report(spark, root)
-    path = output_path(spark, "report", "verification")
+    path = scratch_path(spark, "report", "verification")
     reports.write_report(report, path)
     return reports.read_report(spark, path, report.schema)
 
@@ -125,11 +128,12 @@ def write_report(spark: SparkSession, root: str) -> DataFrame:
 def run_verification(spark: SparkSession, root: str) -> int:
     """The whole verification run: store views, save the report, apply the gate.
 
-    Returns 0 when every country passes and 2 when any fails, after the report is saved.
+    Returns 0 when every country passes; else the run fails with all failing rules, after the
+    report is saved.
     """
-    saved = write_report(spark, root)
-    failing = saved.where(F.col("geo").isNotNull() & (F.col("status") == 2)).limit(1).count()
-    return 2 if failing else 0
+    saved = write_report(spark, root).where(F.col("geo").isNotNull())
+    quality.enforce_quality_gate(saved.select("geo", "status", F.inline("gate")))
+    return 0
 
 
 def _coverage_metrics(tables: dict[str, DataFrame]) -> DataFrame:
@@ -153,14 +157,24 @@ def _coverage_metrics(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Dataset metrics saved in a snapshot report against the same metrics recomputed on
-    the current views; differing metrics are warnings, not failures."""
-    raw = {n: read_table(spark, root, n) for n in OBSERVATION_TABLES}
-    saved_metrics = _coverage_metrics(raw)
-    path = output_path(spark, "report", "snapshot")
-    reports.write_report(saved_metrics, path)
-    saved = reports.read_report(spark, path, saved_metrics.schema)
-    now = _coverage_metrics(store_current_views(spark, root))
+    """Dataset metrics of the current views against those saved by the previous run over the
+    same root; differing metrics are warnings, not failures.
+
+    The metrics are then added to the saved ones for the next run. A first run has nothing to
+    compare with and reports its own metrics as saved.
+    """
+    now = store(_coverage_metrics(store_current_views(spark, root)), "coverage_metrics")
+    path = kept_path(spark, root, "report", "metrics")
+    history = now.withColumn("saved_at", F.current_timestamp())
+    try:
+        earlier = spark.read.schema(history.schema).parquet(path)
+        last = earlier.agg(F.max("saved_at")).first()[0]
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        last = None
+    saved = now if last is None else store(earlier.where(F.col("saved_at") == F.lit(last)).drop("saved_at"), "previous_metrics")
+    history.write.mode("append").parquet(path)
     keys = ["table_name", "geo", "metric"]
     s = saved.withColumnRenamed("value", "saved")
     c = now.withColumnRenamed("value", "current")
@@ -181,14 +195,15 @@ def notebook_checks_run(spark: SparkSession, root: str) -> DataFrame:
     """
     decoded = sdmx_csv.decode_lines(sdmx_csv.payload_lines(read_table(spark, root, "payloads")))
     fetched = sdmx_csv.observations(decoded)
-    cur = {n: current_rows(read_series(spark, root, n)) for n in OBSERVATION_TABLES}
+    cur = {n: current_rows(read_table(spark, root, n)) for n in OBSERVATION_TABLES}
     chosen = {n: slices.filter_preferred_units(df) for n, df in cur.items()}
     labelled_nf = map_model_variables(chosen["nf_tr"])
     labelled_f = map_model_variables(chosen["f_tr"], exact_first=False)
-    datasets.write_dataset(labelled_nf, output_path(spark, "notebook", "nf_tr"))
-    datasets.write_dataset(labelled_f, output_path(spark, "notebook", "f_tr"))
-    nf = spark.read.parquet(output_path(spark, "notebook", "nf_tr"))
-    ft = spark.read.parquet(output_path(spark, "notebook", "f_tr"))
+    folder = scratch_path(spark, "notebook")
+    datasets.write_dataset(labelled_nf, f"{folder}/nf_tr")
+    datasets.write_dataset(labelled_f, f"{folder}/f_tr")
+    nf = spark.read.parquet(f"{folder}/nf_tr")
+    ft = spark.read.parquet(f"{folder}/f_tr")
     checks = {
         "resources_uses_full": identities.resources_uses_full(nf),
         "net_lending_by_unit": identities.net_lending_by_unit(nf, ft),
@@ -205,7 +220,7 @@ def notebook_checks_run(spark: SparkSession, root: str) -> DataFrame:
     ).select("geo", F.lit("fetched_observations").alias("check_name"), "n_rows", "n_null",
              F.lit(0).cast("long").alias("n_breach"), F.lit(None).cast("double").alias("max_abs"))
     summary = board.unionByName(fetched_rows).withColumn("available", F.col("n_rows") > F.col("n_null"))
-    path = output_path(spark, "notebook", "summary")
+    path = f"{folder}/summary"
     reports.write_report(summary, path)
     return reports.read_report(spark, path, summary.schema)
 
@@ -217,7 +232,11 @@ def main(argv: list[str] | None = None) -> int:
         print("usage: python -m sector_accounts.plans.report <folder of delivered tables>", file=sys.stderr)
         return 1
     spark = SparkSession.builder.appName("sector-accounts-verification").getOrCreate()
-    return run_verification(spark, args[0])
+    try:
+        return run_verification(spark, args[0])
+    except quality.QualityGateFailed as failure:
+        print(failure, file=sys.stderr)
+        return 2
 
 
 if __name__ == "__main__":

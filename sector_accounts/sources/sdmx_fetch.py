@@ -1,8 +1,8 @@
 """Bulk connector for an SDMX 2.1 REST provider.
 
 A request is a dataset and a dotted series key (``Q.CP_MEUR.PAID+RECV.S13.D1.NSA.PL``),
-with optional period bounds. A key naming too many combinations is split once along its
-widest dimension, in Spark expressions, so chunking runs beside the data. Chunks are
+with optional period bounds. A key naming too many combinations is split along as many
+dimensions as it takes, in Spark expressions, so chunking runs beside the data. Chunks are
 spread over ``concurrency`` tasks; each task fetches its chunks one after another with
 exponential backoff, so ``concurrency`` caps the open connections to the provider.
 
@@ -37,43 +37,27 @@ ATTEMPT_SCHEMA = (
 )
 
 
-def key_combinations(key: Column) -> Column:
-    """Number of series a dotted key names: the product of the sizes of its non-empty
-    slots (an empty slot is a wildcard and counts once)."""
-    sizes = F.transform(F.split(key, r"\.", -1), lambda s: F.when(s == "", 1).otherwise(F.size(F.split(s, r"\+", -1))))
-    return F.aggregate(sizes, F.lit(1).cast("long"), lambda acc, x: acc * x)
-
-
 def split_requests(requests: DataFrame, max_combinations: int = MAX_COMBINATIONS) -> DataFrame:
-    """One row per chunk: ``chunk_no`` and the chunk's ``key``.
+    """One row per chunk of a request: ``chunk_no`` and the chunk's ``key``.
 
-    A key within ``max_combinations`` is one chunk. Otherwise the first of its widest
-    slots is cut into runs of ``max(1, max_combinations // (combinations // width))``
-    codes, keeping the other slots whole. A key whose slots all hold one code stays whole.
+    A limit on combinations is spent from the last slot of the key to the first: each slot
+    takes as many of its codes at once as the rest of the limit allows, at least one. So all
+    slots may be cut, no chunk exceeds the limit, and the chunks together name each series
+    once. An empty slot is a wildcard and counts as one code.
     """
-    segs = F.split("key", r"\.", -1)
-    sizes = F.transform(segs, lambda s: F.when(s == "", 0).otherwise(F.size(F.split(s, r"\+", -1))))
-    combos = key_combinations(F.col("key"))
-    widest = F.array_max(sizes)
-    slot = F.array_position(sizes, widest)
-    run = F.greatest(F.lit(1), F.floor(F.lit(max_combinations) / F.greatest(F.lit(1), F.floor(combos / F.greatest(widest, F.lit(1))))))
-    n_chunks = F.when((combos <= max_combinations) | (widest <= 1), 1).otherwise(F.ceil(widest / run))
-    staged = requests.select(
-        "*",
-        segs.alias("_segs"),
-        slot.cast("int").alias("_slot"),
-        run.cast("int").alias("_run"),
-        F.explode(F.sequence(F.lit(0), n_chunks.cast("int") - 1)).alias("chunk_no"),
-        (n_chunks > 1).alias("_split"),
-    )
-    codes = F.split(F.element_at("_segs", F.col("_slot")), r"\+", -1)
-    part = F.array_join(F.slice(codes, F.col("chunk_no") * F.col("_run") + 1, F.col("_run")), "+")
-    chunk_key = F.array_join(
-        F.transform("_segs", lambda s, i: F.when(F.col("_split") & (i == F.col("_slot") - 1), part).otherwise(s)), "."
-    )
-    return staged.withColumn("key", chunk_key).drop("_segs", "_slot", "_run", "_split").withColumn(
-        "chunk_no", F.col("chunk_no").cast("int")
-    )
+    slots = F.transform(F.split("key", r"\.", -1), lambda slot: F.split(slot, r"\+", -1))
+    start = F.struct(F.lit(max_combinations).cast("long").alias("left"), F.array(F.lit("")).alias("keys"))
+
+    def add_slot(done: Column, codes: Column) -> Column:
+        take = F.greatest(F.lit(1), F.least(done["left"], F.size(codes))).cast("int")
+        runs = F.transform(F.sequence(F.lit(1), F.size(codes), take), lambda i: F.array_join(F.slice(codes, i, take), "+"))
+        keys = F.flatten(F.transform(runs, lambda run: F.transform(done["keys"], lambda key: F.concat(F.lit("."), run, key))))
+        return F.struct(F.floor(done["left"] / take).alias("left"), keys.alias("keys"))
+
+    chunks = F.aggregate(F.reverse(slots), start, add_slot, lambda done: done["keys"])
+    columns = [c for c in requests.columns if c != "key"]
+    return requests.select(*columns, F.posexplode(chunks).alias("chunk_no", "chunk")).select(
+        *columns, "chunk_no", F.substring("chunk", 2, 1 << 30).alias("key"))
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_accounts.functions.values import clean_value
-from sector_accounts.schemas import dimensions_of, observation_schema
+from sector_accounts.schemas import observation_schema
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,32 +17,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(spark: SparkSession, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` itself when its scan already has a split per core; otherwise hash-partitioned
-    on ``keys`` over ``defaultParallelism`` tasks.
-
-    Parquet splits no finer than a row group, so a table written as one file with one or
-    two row groups is scanned by one or two tasks, and the map side of every aggregation
-    on it runs there. With ``keys`` the grouping keys of the aggregation that follows,
-    the aggregation reuses this partitioning and plans no shuffle of its own. Large inputs
-    arrive in many splits and pass unchanged.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect) plans the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in keys])
-
-
-def read_series(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An observation table for work on whole rows, spread on its series key and time."""
-    df = read_table(spark, root, name)
-    return spread(spark, df, [*[d for d in dimensions_of(df.columns) if d != "time"], "time"])
-
-
 def read_observations(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A delivered observation table with its stored schema and NaN values as NULL."""
     df = read_table(spark, root, name)
@@ -69,9 +43,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "sector_accounts", *parts])
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
+def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new path below the shared folder that no other call, run or input root ever gets."""
-    return output_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    return output_path(spark, "runs", uuid.uuid4().hex, *parts)
+
+
+def kept_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """A path below the shared folder that all runs over one input root share."""
+    return output_path(spark, "kept", hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16], *parts)
 
 
 def store(df: DataFrame, name: str, *partition_by: str) -> DataFrame:

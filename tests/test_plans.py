@@ -7,7 +7,7 @@ import re
 
 from sector_accounts.operators.current import latest_observations
 from sector_accounts.plans import identity_checks, profiling
-from sector_accounts.sources.tables import read_series
+from sector_accounts.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -30,7 +30,7 @@ def test_value_counts_read_only_their_columns(spark, capsys):
 
 
 def test_current_view_shuffles_once(spark, capsys):
-    plan = _plan(latest_observations(read_series(spark, data_root("sf0.001"), "nf_tr")), capsys)
+    plan = _plan(latest_observations(read_table(spark, data_root("sf0.001"), "nf_tr")), capsys)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
 
 

@@ -39,12 +39,16 @@ def test_manifest_hashes_match_files(spark):
         assert r.sha256 == hashlib.sha256(data).hexdigest()
 
 
-def test_drift_flags_deduplicated_counts(spark):
-    root = data_root("sf0.01")
-    rows = report.snapshot_drift(spark, root).where("metric = 'n_rows'").collect()
-    # Current views drop repeated rows and old revisions, so row counts can only shrink.
-    assert rows and all(int(r.current) <= int(r.saved) for r in rows)
-    assert all((r.severity == "warning") == r.drifted for r in rows)
+def test_drift_shows_only_what_changed_since_the_previous_run(spark, tmp_path):
+    root = str(tmp_path)
+    for name in ("nf_tr", "f_tr", "f_bs", "f_gl", "f_oc", "w2w"):
+        spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    assert not report.snapshot_drift(spark, root).where("drifted").count()
+    assert not report.snapshot_drift(spark, root).where("drifted").count()
+    one = spark.read.parquet(f"{root}/f_gl.parquet").where("geo = 'PL'").limit(1)
+    one.selectExpr("* except (time)", "date'1990-01-01' as time").select(*one.columns).write.mode("append").parquet(f"{root}/f_gl.parquet")
+    drifted = report.snapshot_drift(spark, root).where("drifted").collect()
+    assert {(r.table_name, r.geo, r.metric) for r in drifted} == {("f_gl", "PL", "n_rows"), ("f_gl", "PL", "first_quarter")}
 
 
 def test_notebook_run_summary(spark):
