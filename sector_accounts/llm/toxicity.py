@@ -128,7 +128,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxicity
         return ToxicityModel(dict.fromkeys(INSULTS, 5.0))
     counted = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("n"))
     evidence = F.col("hits") * F.log((F.col("hits") + 0.5) / (F.col("n") + 1) / (total.toxic / total.n))
-    strong = counted.select("feature", evidence.alias("evidence")).where(F.col("evidence") > MIN_EVIDENCE)
+    # A voter's documents are toxic for the most part; else it tells of their language or length.
+    strong = counted.where(2 * F.col("hits") > F.col("n")).select("feature", evidence.alias("evidence")).where(F.col("evidence") > MIN_EVIDENCE)
     voters = sorted({r.feature for r in strong.orderBy(F.desc("evidence"), "feature").limit(VOTERS).collect()} | set(INSULTS) | {"!!"})
 
     number = {v: i for i, v in enumerate(voters)}
