@@ -1,7 +1,7 @@
 """Toxicity scoring by weak supervision.
 
 Words and word beginnings that labelled documents show to go with toxicity act as voters, next
-to fixed insults and text patterns and to the annotators themselves. A generative label model
+to a text pattern and to the annotators themselves. A generative label model
 estimates how often each voter fires on toxic and on clean texts and how far voters repeat each
 other, and gives every sampled document a posterior label. A linear classifier learned from
 those posteriors scores all texts.
@@ -29,12 +29,12 @@ SAMPLE_ROWS = 12_000
 VOTERS = 400
 
 #: Evidence that a feature needs to become a voter: documents times the log of its lift.
-MIN_EVIDENCE = 10.0
+MIN_EVIDENCE = 8.0
 
-THRESHOLD = 0.7
+#: Share of the votes that the thinned copies of training rows keep.
+THINNED = 0.3
 
-#: Common English insults, which vote whether or not the sample holds them.
-INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "disgusting", "worthless", "clown", "pathetic")
+THRESHOLD = 0.7
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -72,6 +72,14 @@ def label_model(votes: np.ndarray, gold: np.ndarray, steps: int = 20) -> np.ndar
     return posterior
 
 
+def with_thinned(votes: np.ndarray, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and a copy of each with few of its votes, as short texts show few signs. Copies
+    that lose all their votes are left out."""
+    thin = votes * (np.random.default_rng(0).random(votes.shape) < THINNED)
+    kept = thin.any(axis=1) | ~votes.any(axis=1)
+    return np.vstack([votes, thin[kept]]), np.concatenate([posterior, posterior[kept]])
+
+
 def linear_classifier(x: np.ndarray, y: np.ndarray, steps: int = 1000, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient descent; weights and bias."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype("f4")
@@ -111,7 +119,8 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``) outside
     the held-out third, from the ``rows`` labelled documents that come first by a hash of their
-    id. NULL labels are left out. Without any toxic one, the fixed insults are the model."""
+    id. NULL labels are left out. Without both toxic and clean ones there is nothing to learn,
+    and every text gets the same low score."""
     chosen = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
 
@@ -125,12 +134,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxicity
     sample = store(sample.mapInArrow(read, "toxic int, features array<string>"), "toxicity_sample")
     total = sample.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     if not total.toxic or total.toxic == total.n:
-        return ToxicityModel(dict.fromkeys(INSULTS, 5.0))
+        return ToxicityModel()
     counted = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("n"))
     evidence = F.col("hits") * F.log((F.col("hits") + 0.5) / (F.col("n") + 1) / (total.toxic / total.n))
     # A voter's documents are toxic for the most part; else it tells of their language or length.
     strong = counted.where(2 * F.col("hits") > F.col("n")).select("feature", evidence.alias("evidence")).where(F.col("evidence") > MIN_EVIDENCE)
-    voters = sorted({r.feature for r in strong.orderBy(F.desc("evidence"), "feature").limit(VOTERS).collect()} | set(INSULTS) | {"!!"})
+    voters = sorted({r.feature for r in strong.orderBy(F.desc("evidence"), "feature").limit(VOTERS).collect()} | {"!!"})
 
     number = {v: i for i, v in enumerate(voters)}
     fired = sample.select("toxic", F.array_intersect("features", F.array(*map(F.lit, voters))).alias("fired")).collect()
@@ -138,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxicity
     for row, r in enumerate(fired):
         votes[row, [number[f] for f in r.fired]] = 1
     posterior = label_model(votes, np.array([r.toxic for r in fired]))
-    weights, bias = linear_classifier(votes, posterior)
+    weights, bias = linear_classifier(*with_thinned(votes, posterior))
     return ToxicityModel({v: float(w) for v, w in zip(voters, weights, strict=True)}, bias)
 
 

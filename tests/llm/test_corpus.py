@@ -211,5 +211,5 @@ def test_classifiers_without_anything_to_learn_from(spark, docs):
     identify = language_id.identifier(spark, language_id.fit(nothing))
     assert {r[0] for r in docs.select(identify("text")["lang_pred"]).collect()} == {"und"}
     score = toxicity.scorer(spark, toxicity.fit(nothing, nothing.select("doc_id", "toxic")))
-    rows = spark.createDataFrame([("you idiot",), ("fine",), (None,)], "text string").select(score("text")).collect()
-    assert rows[0][0] > 0.7 > 0.1 > rows[1][0] == rows[2][0]
+    rows = spark.createDataFrame([("any text",), ("",), (None,)], "text string").select(score("text")).collect()
+    assert len(set(rows)) == 1 and rows[0][0] < 0.1
