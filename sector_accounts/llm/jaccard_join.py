@@ -192,8 +192,7 @@ def similar_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     """Links that tie all similar documents of each family (``doc_id``, ``family``) together."""
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    # One plan at every size; families grow with the documents, so they are never broadcast.
-    texts = docs.hint("merge").join(placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    texts = docs.join(placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     keyed = texts.select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "text")
     return keyed.groupBy("family", "i", "j").applyInArrow(_links, "a long, b long").where("a != b")
 
