@@ -4,9 +4,10 @@ extracts, preferred units and codes, the loan panel and adjustment batches."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sector_accounts.operators import catalog, slices, stocks
-from sector_accounts.sources.tables import read_table
+from sector_accounts.sources.tables import read_table, store
 
 # A selector as callers write them: dimension names in any case, codes with stray blanks,
 # a wildcard for the adjustment and a dimension the table does not have.
@@ -32,6 +33,38 @@ def account_slices(spark: SparkSession, root: str) -> DataFrame:
     return slices.account_slices(read_table(spark, root, "nf_tr"), two_sided)
 
 
+# The items that each financial table's extract holds.
+FINANCIAL_ITEMS = {"f_tr": "^(F[1-8]|B9F|B9FX9)$", "f_bs": "^A?F", "f_gl": "^K7", "f_oc": "^K"}
+
+
+def financial_slices(spark: SparkSession, root: str) -> DataFrame:
+    """The standard extracts of the financial tables, each stored as its own dataset; an empty
+    one of revaluations or other changes is not stored."""
+    units = catalog.select_codes(read_table(spark, root, "codelists"))
+    parts = []
+    for name, items in FINANCIAL_ITEMS.items():
+        part = slices.financial_slice(read_table(spark, root, name), units, items)
+        if name in ("f_tr", "f_bs") or not part.isEmpty():
+            part = store(part, name)
+        parts.append(part.select(
+            F.lit(name).alias("table_name"), "freq", "unit", "sector", "finpos", "na_item", "geo", "time", "value", "dataset", "last_update"))
+    return slices.union_batches(*parts)
+
+
+FINANCIAL_SLICES_SQL = """
+WITH r AS (SELECT 'f_tr' AS table_name, * FROM f_tr WHERE regexp_full_match(na_item, 'F[1-8]|B9F|B9FX9')
+           UNION ALL BY NAME SELECT 'f_bs' AS table_name, * FROM f_bs WHERE regexp_matches(na_item, '^A?F')
+           UNION ALL BY NAME SELECT 'f_gl' AS table_name, * FROM f_gl WHERE na_item LIKE 'K7%'
+           UNION ALL BY NAME SELECT 'f_oc' AS table_name, * FROM f_oc WHERE na_item LIKE 'K%'),
+u AS (SELECT dataset, CASE WHEN bool_or(code = 'MIO_EUR') THEN 'MIO_EUR' WHEN bool_or(code = 'CP_MEUR') THEN 'CP_MEUR'
+                           ELSE arg_min(code, code_pos) FILTER (WHERE code IS NOT NULL) END AS chosen
+      FROM codelists WHERE dim = 'unit' GROUP BY dataset)
+SELECT table_name, freq, unit, sector, finpos, na_item, geo, time, value, r.dataset, last_update
+FROM r LEFT JOIN u ON r.dataset = u.dataset
+WHERE freq = 'Q' AND sector IN ('S1', 'S11', 'S12', 'S13', 'S14_S15', 'S2') AND unit = COALESCE(chosen, 'MIO_EUR')
+"""
+
+
 def filter_preferred_units(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the non-financial rows in the preferred unit."""
     return slices.filter_preferred_units(read_table(spark, root, "nf_tr"))

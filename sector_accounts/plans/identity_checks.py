@@ -21,7 +21,7 @@ from sector_accounts.plans.current_sql import (
     CURRENT_NF_TR_SQL,
     CURRENT_W2W_SQL,
 )
-from sector_accounts.schemas import OBSERVATION_TABLES, observation_schema
+from sector_accounts.schemas import OBSERVATION_TABLES, PROVIDER_TABLES, TOLERANCE, observation_schema
 from sector_accounts.sources.tables import read_table, scratch_path
 
 
@@ -489,3 +489,29 @@ SELECT geo, time, na_item, CAST(recv AS DOUBLE) AS recv, CAST(paid AS DOUBLE) AS
        CAST(recv - paid AS DOUBLE) AS residual, abs(recv - paid) > 0.5 AS breach
 FROM g WHERE recv <> 0 AND paid <> 0
 """
+
+
+def identity_worst_cases(spark: SparkSession, root: str) -> DataFrame:
+    """The evidence behind a report: every resources-uses breach, and per country the ten largest
+    net-lending and stock-flow residuals."""
+    cur = store_current_views(spark, root, PROVIDER_TABLES)
+    nf, tr = cur["nf_tr"], cur["f_tr"]
+    bridge = stocks.stocks_bridge(cur["f_bs"], tr, cur["f_gl"], cur["f_oc"])
+    return (
+        summaries.worst_cases(identities.resources_uses(nf), "resources_uses", None, TOLERANCE)
+        .union(summaries.worst_cases(identities.net_lending(nf, tr), "net_lending"))
+        .union(summaries.worst_cases(bridge, "stocks_bridge"))
+    )
+
+
+IDENTITY_WORST_CASES_SQL = f"""
+WITH r AS (
+  SELECT geo, 'resources_uses' AS check_name, time, NULL AS sector, NULL AS finpos, na_item, NULL AS unit, round(residual, 6) AS residual
+  FROM ({RESOURCES_USES_SQL}) WHERE abs(round(residual, 6)) > 0.5
+  UNION ALL SELECT geo, 'net_lending', time, sector, NULL, NULL, NULL, round(residual, 6) FROM ({NET_LENDING_SQL})
+  UNION ALL SELECT geo, 'stocks_bridge', time, sector, finpos, na_item, unit, round(residual, 6) FROM ({STOCKS_BRIDGE_SQL})),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY geo, check_name
+                ORDER BY abs(residual) DESC NULLS LAST, time, sector, finpos, na_item, unit) AS INTEGER) AS rank FROM r)
+SELECT geo, check_name, rank, time, sector, finpos, na_item, unit, residual
+FROM k WHERE check_name = 'resources_uses' OR rank <= 10
+"""

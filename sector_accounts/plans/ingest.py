@@ -137,3 +137,21 @@ def tidy_observations(spark: SparkSession, root: str) -> DataFrame:
     )
     dims = ["freq", "unit", "direct", "sector", "na_item", "s_adj", "geo"]
     return slices.tidy_observations(raw, dims=dims)
+
+
+def failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts, unserved requests and logged failures per dataset and status. The failure
+    lines themselves are stored as a table of the run."""
+    lines = store(scan_failure_log(spark, root), "failure_lines")
+    return fetch_log.failure_report(read_table(spark, root, "fetch_events"), lines)
+
+
+FAILURE_REPORT_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (event_id) * FROM fetch_events),
+e AS (SELECT dataset, status, request_id, request_id NOT IN (SELECT request_id FROM a WHERE ok) AS lost FROM a WHERE NOT ok),
+k AS (SELECT dataset, status, request_id, lost, 0 AS line FROM e
+      UNION ALL SELECT dataset, status_code, NULL, NULL, 1 FROM ({SCAN_FAILURE_LOG_SQL}))
+SELECT dataset, status, COUNT(*) FILTER (WHERE line = 0) AS failed, COUNT(DISTINCT request_id) AS requests,
+       COUNT(DISTINCT request_id) FILTER (WHERE lost) AS unrecovered, CAST(SUM(line) AS BIGINT) AS lines
+FROM k GROUP BY dataset, status
+"""
