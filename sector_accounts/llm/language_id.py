@@ -1,9 +1,10 @@
 """Language identification by nearest centroid.
 
-A text is a vector of character trigrams, weighted by inverse document frequency and scaled
-to length one. Every language is described by several centroids, clustered from a bounded
-sample of its documents, and a text gets the language of the centroid with the greatest
-cosine. Texts further away from it than any sampled text of their length are rejected.
+A text is a vector of character trigrams, with logarithmic counts so that a word repeated many
+times doesn't hide the others, weighted by inverse document frequency and scaled to length one.
+Every language is described by several centroids, clustered from a bounded sample of its
+documents, and a text gets the language of the centroid with the greatest cosine. Texts further
+away from it than nearly all texts of that language with as many different trigrams are rejected.
 """
 
 from __future__ import annotations
@@ -24,11 +25,24 @@ from sector_accounts.sources.tables import read_table, store
 #: Labelled documents of each language that the classifier is fitted on at most.
 SAMPLE_PER_LANGUAGE = 1000
 
+#: Centroids of each language at most, and the share of its texts that one must stand for. A few
+#: texts partly in another language would else bring a centroid that draws that language in.
 CENTROIDS = 4
+LEAST_SHARE = 0.05
+
 DIMENSIONS = 4096
 
-#: A text is rejected below this share of the lowest cosine among sampled texts of its length.
-SLACK = 0.25
+#: A text is rejected below SLACK times this quantile of the cosines that texts of its language and
+#: size have with centroids learned without them. The quantile passes over a few junk texts.
+QUANTILE = 0.02
+SLACK = 0.9
+
+#: Texts that a size needs for a quantile of its own, and the parts that are left out in turn.
+SUPPORT = 20
+FOLDS = 4
+
+#: Sizes, by powers of two of the number of different trigrams.
+SIZES = DIMENSIONS.bit_length()
 
 UNKNOWN = "und"
 
@@ -55,17 +69,39 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
-def _length_class(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts.sum(axis=-1), 1)).astype(int)
+def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    return _unit(np.log1p(counts) * idf)
+
+
+def _size(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum((counts > 0).sum(axis=-1), 1)).astype(int)
 
 
 def cluster(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
-    """Spherical k-means from evenly spaced starts; centroids of length one."""
+    """Spherical k-means from evenly spaced starts; centroids of length one, without those of few texts."""
     centroids = vectors[np.linspace(0, len(vectors) - 1, min(k, len(vectors))).astype(int)]
     for _ in range(steps):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         centroids = _unit(np.array([vectors[nearest == c].sum(axis=0) if (nearest == c).any() else centroids[c] for c in range(len(centroids))]))
-    return centroids
+    share = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids)) / len(vectors)
+    return centroids[share >= min(LEAST_SHARE, share.max())]
+
+
+def lowest_cosines(vectors: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The lowest cosine by size that still counts as the language of ``vectors``; NaN for all
+    sizes if there are too few texts to tell."""
+    fold = np.arange(len(vectors)) % FOLDS
+    cosines = np.zeros(len(vectors))
+    for f in range(FOLDS if len(vectors) >= SUPPORT else 0):
+        cosines[fold == f] = (vectors[fold == f] @ cluster(vectors[fold != f], CENTROIDS).T).max(axis=1)
+    own = [c for c in range(SIZES) if (sizes == c).sum() >= SUPPORT]
+    if not own:
+        return np.full(SIZES, np.nan)
+    lowest = {c: SLACK * float(np.quantile(cosines[sizes == c], QUANTILE)) for c in own}
+    # A size with few texts follows the nearest one with enough. The cosine of a short text grows
+    # with the root of its number of trigrams, that of a long one hardly at all.
+    nearest = [min(own, key=lambda o: abs(o - c)) for c in range(SIZES)]
+    return np.array([lowest[n] * 2 ** (min(c - n, 0) / 2) for c, n in enumerate(nearest)])
 
 
 @dataclass
@@ -73,17 +109,17 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
-    floor: np.ndarray  # lowest accepted cosine by length class
+    floor: np.ndarray  # lowest accepted cosine of each centroid by size
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine and whether the text is rejected."""
         counts = trigrams(text)
         if counts is None or not self.languages:
             return UNKNOWN, 0.0, True
-        cosines = self.centroids @ _unit(counts * self.idf)
+        cosines = self.centroids @ _vectors(counts, self.idf)
         best = int(cosines.argmax())
         score = min(max(float(cosines[best]), 0.0), 1.0)
-        return self.languages[best], score, score < self.floor[min(int(_length_class(counts)), len(self.floor) - 1)]
+        return self.languages[best], score, score < self.floor[best, _size(counts)]
 
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -118,22 +154,20 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
 
     def centroids(group: pa.Table) -> pa.Table:
         counts = np.array([np.frombuffer(c, "f4") for c in group["counts"].to_pylist()])
-        vectors = _unit(counts * idf)
-        found = cluster(vectors, CENTROIDS)
-        nearest, length = (vectors @ found.T).max(axis=1), _length_class(counts)
-        # A length without sampled texts takes the bound of all shorter ones, 0 if there are none.
-        lowest = []
-        for c in range(32):
-            like = length == c if (length == c).any() else length < c
-            lowest.append(float(nearest[like].min()) if like.any() else 0.0)
-        return pa.table({"lang": [group["lang"][0].as_py()], "centroids": [found.astype("f4").tobytes()], "lowest": [lowest]})
+        vectors = _vectors(counts, idf)
+        found, lowest = cluster(vectors, CENTROIDS), lowest_cosines(vectors, _size(counts))
+        return pa.table({"lang": [group["lang"][0].as_py()], "centroids": [found.astype("f4").tobytes()], "lowest": [lowest.tolist()]})
 
     fitted = sample.groupBy("lang").applyInArrow(centroids, "lang string, centroids binary, lowest array<double>").orderBy("lang").collect()
     vectors = [np.frombuffer(r.centroids, "f4").reshape(-1, DIMENSIONS) for r in fitted]
+    floor = np.array([r.lowest for r in fitted]).reshape(-1, SIZES)
+    # A language with too few texts takes the lowest bounds of the others, 0 if there are none.
+    told = floor[~np.isnan(floor).any(axis=1)]
+    floor = np.where(np.isnan(floor), told.min(axis=0) if len(told) else 0.0, floor)
     return LanguageModel(
         [r.lang for r, v in zip(fitted, vectors, strict=True) for _ in v],
         np.concatenate(vectors) if vectors else np.zeros((0, DIMENSIONS), "f4"), idf,
-        SLACK * np.min([r.lowest for r in fitted], axis=0) if fitted else np.zeros(32),
+        np.repeat(floor, [len(v) for v in vectors], axis=0),
     )
 
 

@@ -195,6 +195,15 @@ def test_url_verdicts(spark):
     assert url_filter.filter_urls(pages.where("false"), tokenizer_file(url_filter.TOKENIZER)).count() == 0
 
 
+def test_languages_that_nothing_was_learned_of_are_rejected(spark, data_folder):
+    docs = spark.read.parquet(f"{data_folder}/documents.parquet")
+    for left_out in ("en", "fr"):
+        identify = language_id.identifier(spark, language_id.fit(docs.where(f"lang <> '{left_out}'")))
+        rows = docs.where(language_id.held_out()).select((language_id.F.col("lang") == left_out).alias("foreign"), identify("text")["rejected"].alias("rejected"))
+        share = {r.foreign: r.share for r in rows.groupBy("foreign").agg(language_id.F.avg(language_id.F.col("rejected").cast("int")).alias("share")).collect()}
+        assert share[True] > 0.98 and share[False] < 0.03, (left_out, share)
+
+
 def test_language_and_toxicity_on_held_out_documents(spark, data_folder):
     docs = spark.read.parquet(f"{data_folder}/documents.parquet")
     found = language_id.document_languages(spark, data_folder).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").toPandas()
