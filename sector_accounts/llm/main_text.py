@@ -30,9 +30,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head iframe noscript object script style svg template title".split())
 
 #: Elements that hold no article text.
-APART = frozenset("aside button dialog footer form header menu nav select textarea".split())
+APART = frozenset("aside button dialog footer header menu nav select textarea".split())
 
-#: Parts of class names and ids of menus, adverts, notices and comments.
+#: Parts of class names and ids of menus, adverts, notices and comments. On what contains the
+#: article they tell of its surroundings ("has-sidebar") and say nothing of its text.
 APART_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promoted related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -45,11 +46,27 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: Elements whose names never speak of all they hold.
+WHOLE = frozenset(("article", "body", "html", "main"))
+
+
+@dataclass
+class Element:
+    name: str
+    parent: int
+    apart: bool = False  # by its kind, or within such an element
+    named: bool = False  # by class, id or role, or as a form: apart unless it contains the article
+    main: bool = False  # marks the article, or is within it
+
+
 @dataclass
 class Block:
     path: tuple[int, ...]  # open elements by number, outermost first
-    apart: bool
+    element: int  # the innermost one, inline or not
     main: bool
+    apart: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0  # characters inside links
 
@@ -58,12 +75,35 @@ class Block:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
 
+def around_article(elements: list[Element], blocks: list[Block]) -> set[int]:
+    """The numbers of the element that holds the article and of all that contain it: where most
+    text lies side by side, within an article or main element if the page has one. Each named
+    element around a place makes it 16 times less likely, as comments can be longer than the text.
+    """
+    depth, beside, within = [0] * len(elements), [0] * len(elements), [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        depth[i] = depth[e.parent] + e.named
+    for b in blocks:
+        if not elements[b.element].apart and not (b.path and elements[b.path[-1]].name in HEADINGS):
+            place, size = b.path[-2] if len(b.path) > 1 else 0, sum(map(len, b.pieces)) - b.linked
+            beside[place] += size
+            within[place] += size * b.main
+    likely = within if any(within) else beside
+    at = max(range(len(elements)), key=lambda i: likely[i] / 16 ** depth[i])
+    around = set()
+    while at:
+        around.add(at)
+        at = elements[at].parent
+    return around
+
+
 def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order. Missing end tags are made up for: an end tag closes all
     that was opened inside its element, and one that closes nothing is passed over."""
-    open_: list[tuple[str, int, bool, bool]] = []  # name, number, apart, main
+    elements = [Element("", 0)]  # all of the page, then each element by number
+    open_: list[int] = []
     out: list[Block] = []
-    count = at = links = 0
+    at = links = 0
     current: Block | None = None
 
     def add(text: str) -> None:
@@ -71,7 +111,8 @@ def blocks_of(page: str) -> list[Block]:
         if not text or current is None and text.isspace():
             return
         if current is None:
-            current = Block(tuple(n for name, n, _, _ in open_ if name not in INLINE), bool(open_) and open_[-1][2], bool(open_) and open_[-1][3])
+            inner = open_[-1] if open_ else 0
+            current = Block(tuple(n for n in open_ if elements[n].name not in INLINE), inner, elements[inner].main)
             out.append(current)
         current.pieces.append(text)
         current.linked += len(text) * bool(links)
@@ -90,24 +131,33 @@ def blocks_of(page: str) -> list[Block]:
         elif name == "br":
             add(" ")
         if tag[1]:
-            if any(entry[0] == name for entry in open_):
-                while open_.pop()[0] != name:
+            if any(elements[n].name == name for n in open_):
+                while elements[open_.pop()].name != name:
                     pass
-                links = sum(entry[0] == "a" for entry in open_)
+                links = sum(elements[n].name == "a" for n in open_)
         elif name in HIDDEN:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             # A head without end tag ends where the body begins.
             end = end or (re.compile("(?=<body)", re.I).search(page, at) if name == "head" else None)
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
-            if name in ("p", "li") and open_ and open_[-1][0] == name:
+            if name in ("p", "li") and open_ and elements[open_[-1]].name == name:
                 open_.pop()
             words = {w for found in NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if tag[3] else set()
-            count += 1
-            apart, main = (open_[-1][2], open_[-1][3]) if open_ else (False, False)
-            open_.append((name, count, apart or name in APART or bool(words & APART_NAMES), main or name in MAIN or "main" in words))
+            parent = open_[-1] if open_ else 0
+            around = elements[parent]
+            # An article within another one is a comment or a teaser if its names say so.
+            named = name == "form" or bool(words & APART_NAMES) and (name not in WHOLE or name == "article" and around.main)
+            open_.append(len(elements))
+            elements.append(Element(name, parent, around.apart or name in APART, named, around.main or name in MAIN or "main" in words))
             links += name == "a"
-    return [b for b in out if b.text]
+    out = [b for b in out if b.text]
+    article = around_article(elements, out)
+    for i, e in enumerate(elements[1:], 1):
+        e.apart = e.apart or elements[e.parent].apart or e.named and i not in article
+    for b in out:
+        b.apart = elements[b.element].apart
+    return out
 
 
 def costs(block: Block) -> tuple[float, float]:

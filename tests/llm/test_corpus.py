@@ -172,6 +172,21 @@ def test_main_text(spark):
     assert main_text.extract(frame).count() == 2
 
 
+ARTICLE = "<h1>Ships</h1><p>The first paragraph is long enough.</p><p>The second one follows it closely.</p>"
+ASIDE = '<div class="sidebar"><p>Other stories of this week.</p></div><div id="comments"><p>A reader disagrees with all of this, at length.</p></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f'<html class="no-sidebar"><body class="has-sidebar"><article>{ARTICLE}</article>{ASIDE}</body></html>',
+    f'<body><article class="post comments-open">{ARTICLE}</article>{ASIDE}</body>',
+    f'<body><form id="page"><div>{ARTICLE}</div>{ASIDE}</form></body>',
+    f'<body><main><div class="with-sidebar"><article>{ARTICLE}</article>{ASIDE}</div></main></body>',
+    f'<body><div class="has-sidebar"><div class="text">{ARTICLE}</div>{ASIDE}</div></body>',
+])
+def test_names_around_the_article_do_not_hide_it(page):
+    assert main_text.main_text(page) == "Ships The first paragraph is long enough. The second one follows it closely."
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(1, 6).flatmap(lambda n: st.tuples(*[st.lists(st.integers(0, 9), min_size=n, max_size=n)] * 2, st.lists(
     st.tuples(st.integers(0, n - 1), st.integers(0, n - 1), st.integers(0, 5)), max_size=8))))
