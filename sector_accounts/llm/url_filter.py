@@ -61,9 +61,10 @@ def matching_rule(rules: dict[str, str]) -> Column:
 
 def word_costs(spec: str) -> dict[str, float]:
     """Negative log probabilities of a BPE tokenizer's whole words. Such a file lists words by
-    falling frequency, and their probability falls with their place (Zipf's law)."""
+    falling frequency, and their probability falls with their place (Zipf's law). Unwanted words
+    that it lacks come last, as they would else be split into pieces and never be found."""
     words = (t.removesuffix("</w>") for t in json.loads(spec)["model"]["vocab"] if t.endswith("</w>"))
-    words = [w for w in words if re.fullmatch("[a-z]{2,}", w)]
+    words = list(dict.fromkeys([*(w for w in words if re.fullmatch("[a-z]{2,}", w)), *UNWANTED]))
     total = math.log(sum(1 / (i + 10) for i in range(len(words))))
     return {w: math.log(i + 10) + total for i, w in enumerate(words)}
 

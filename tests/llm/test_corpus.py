@@ -210,6 +210,14 @@ def test_url_verdicts(spark):
     assert url_filter.filter_urls(pages.where("false"), tokenizer_file(url_filter.TOKENIZER)).count() == 0
 
 
+@pytest.mark.parametrize("word", url_filter.UNWANTED)
+def test_every_unwanted_word_is_found_in_names(word):
+    costs = url_filter.word_costs(tokenizer_file(url_filter.TOKENIZER))
+    assert url_filter.segment(word, costs) == [word]
+    assert url_filter.segment(f"free{word}", costs) == ["free", word]
+    assert url_filter.segment(f"best{word}online", costs) == ["best", word, "online"]
+
+
 def test_languages_that_nothing_was_learned_of_are_rejected(spark, data_folder):
     docs = spark.read.parquet(f"{data_folder}/documents.parquet")
     for left_out in ("en", "fr"):
