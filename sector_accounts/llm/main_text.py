@@ -27,7 +27,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("head iframe noscript object script style svg template title".split())
+HIDDEN = frozenset("head iframe noscript script style template title".split())
+
+#: Elements as hidden, of which only the tag is passed over if they have no end tag.
+NESTED = frozenset(("object", "svg"))
 
 #: Elements that hold no article text.
 APART = frozenset("aside button dialog footer header menu nav select textarea".split())
@@ -97,12 +100,24 @@ def around_article(elements: list[Element], blocks: list[Block]) -> set[int]:
     return around
 
 
+def closed(page: str, name: str) -> dict[int, int]:
+    """Where each element of a name that has an end tag, or needs none, starts and ends."""
+    ends, starts = {}, []
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])[^>]*>", page, re.I):
+        if not tag[1]:
+            starts.append(tag.start())
+        if starts and (tag[1] or tag[0].endswith("/>") and name == "svg"):
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
 def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order. Missing end tags are made up for: an end tag closes all
     that was opened inside its element, and one that closes nothing is passed over."""
     elements = [Element("", 0)]  # all of the page, then each element by number
     open_: list[int] = []
     out: list[Block] = []
+    ends: dict[str, dict[int, int]] = {}
     at = links = 0
     current: Block | None = None
 
@@ -135,6 +150,10 @@ def blocks_of(page: str) -> list[Block]:
                 while elements[open_.pop()].name != name:
                     pass
                 links = sum(elements[n].name == "a" for n in open_)
+        elif name in NESTED:
+            if name not in ends:
+                ends[name] = closed(page, name)
+            at = max(at, ends[name].get(tag.start(), at))
         elif name in HIDDEN:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             # A head without end tag ends where the body begins.

@@ -187,6 +187,13 @@ def test_names_around_the_article_do_not_hide_it(page):
     assert main_text.main_text(page) == "Ships The first paragraph is long enough. The second one follows it closely."
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', '<svg class="icon">', '<object data="film">', "<svg><svg/><text>no</text></svg>", "<object><object>no</object>no</object>"])
+def test_icons_and_objects_do_not_cut_the_page(icon):
+    for rest in ("", "<svg><text>no</text></svg><object>no</object>"):
+        page = f"<body><article><p>The ship left at dawn.</p>{icon}<p>Nobody knew where it went.</p>{rest}</article></body>"
+        assert main_text.main_text(page) == "The ship left at dawn. Nobody knew where it went."
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(1, 6).flatmap(lambda n: st.tuples(*[st.lists(st.integers(0, 9), min_size=n, max_size=n)] * 2, st.lists(
     st.tuples(st.integers(0, n - 1), st.integers(0, n - 1), st.integers(0, 5)), max_size=8))))
