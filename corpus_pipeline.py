@@ -7,15 +7,24 @@ returns those that it keeps, with all their columns; the last one returns packed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sector_accounts.llm import exact_dedup, jaccard_join, language_id, packing, toxicity
 from sector_accounts.llm.tokens import tokenizer_file
 from sector_accounts.sources.tables import read_table, store
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is among ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key``, stored so that it stays: ids can be missing or repeated."""
+    return store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+
+
+def _keep_first(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group (``row_key``, ``group``): that with the smallest ``doc_id``, or any
+    if none has an id."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(F.min(order)["row_key"].alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +40,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of equal texts; rows without an id are dropped."""
-    digests = store(exact_dedup.text_digests(docs), "text_digests")
-    return _keep(docs, exact_dedup.deduplicate(digests, exact_dedup.first_half(digests)).where("kept"))
+    """The first document of each group of equal texts, as one row."""
+    keyed = _keyed(docs)
+    digests = store(exact_dedup.text_digests(keyed, "row_key"), "text_digests")
+    found = exact_dedup.deduplicate(digests, exact_dedup.first_half(digests))
+    return _keep_first(keyed, found.selectExpr("doc_id AS row_key", "keep_id AS group")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return _keep(docs, jaccard_join.group_similar(docs).where("doc_id = component_id"))
+    """The first document of each group of near copies, as one row."""
+    keyed = _keyed(docs)
+    found = jaccard_join.group_similar(keyed, "row_key")
+    return _keep_first(keyed, found.selectExpr("doc_id AS row_key", "component_id AS group")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

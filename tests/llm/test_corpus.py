@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sector_accounts.llm import (
     bpe, exact_dedup, jaccard_join, language_id, main_text, packing, quality_rules, toxicity, url_filter, warc,
 )
@@ -124,6 +125,16 @@ def test_similar_documents_are_grouped_as_by_brute_force(spark, docs, empty):
     assert jaccard_join.group_similar(empty).count() == 0
 
 
+def test_both_deduplications_keep_one_row_of_each_text(spark):
+    other = "Nobody had told the miller that his barn would be sold before the winter and he laughed when he heard it"
+    rows = [(7, STORY), (3, STORY), (3, STORY), (None, STORY), (None, other), (None, other), (5, "one"), (5, "two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = {(3, STORY), (None, other), (5, "one"), (5, "two")}
+    for stage in (corpus_pipeline.drop_repeats, corpus_pipeline.drop_near_copies):
+        found = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert len(found) == len(kept) and set(found) == kept
+
+
 def test_components_of_a_long_path(spark):
     found = components(spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b").union(spark.createDataFrame([(100, 99)])))
     assert {r.id: r.component for r in found.collect()} == dict.fromkeys(range(1, 60), 0) | {100: 99}
