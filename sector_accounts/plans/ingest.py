@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sector_accounts.operators import slices
 from sector_accounts.schemas import observation_schema
-from sector_accounts.sources import archive, datasets, fetch_log, sdmx_csv
+from sector_accounts.sources import archive, datasets, fetch_log, sdmx_csv, sdmx_xml
 from sector_accounts.sources.tables import kept_path, read_table, scratch_path, store
 
 
@@ -155,3 +155,37 @@ SELECT dataset, status, COUNT(*) FILTER (WHERE line = 0) AS failed, COUNT(DISTIN
        COUNT(DISTINCT request_id) FILTER (WHERE lost) AS unrecovered, CAST(SUM(line) AS BIGINT) AS lines
 FROM k GROUP BY dataset, status
 """
+
+
+def _quarantined(spark: SparkSession, decoded: DataFrame, id_col: str, name: str) -> DataFrame:
+    """``decoded`` stored once, its rejected messages in their own table."""
+    decoded = store(decoded, f"decoded_{name}")
+    sdmx_xml.rejected(decoded, id_col).write.parquet(scratch_path(spark, "quarantine", name))
+    return decoded
+
+
+def decoded_messages(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """The delivered SDMX-ML data messages, of one dataset if given, decoded and stored; those
+    that are not well-formed go to ``quarantine/sdmx_messages``."""
+    messages = read_table(spark, root, "sdmx_messages")
+    if dataset is not None:
+        messages = messages.where(F.col("dataset") == dataset)
+    return _quarantined(spark, sdmx_xml.decode_data(messages, read_table(spark, root, "codelists")), "message_id", "sdmx_messages")
+
+
+def read_sdmx_structure_specific(spark: SparkSession, root: str) -> DataFrame:
+    """Observations of the structure-specific messages, whose attributes are named per dataset."""
+    return sdmx_xml.observations(decoded_messages(spark, root), sdmx_xml.STRUCTURE_SPECIFIC)
+
+
+def read_sdmx_xml(spark: SparkSession, root: str) -> DataFrame:
+    """Observations of every delivered SDMX-ML data message, generic or structure-specific."""
+    return sdmx_xml.observations(decoded_messages(spark, root), sdmx_xml.GENERIC, sdmx_xml.STRUCTURE_SPECIFIC)
+
+
+def read_codelists(spark: SparkSession, root: str) -> DataFrame:
+    """Dimensions and codes of every delivered structure message, one row per code, in the message's
+    order. Messages that are not well-formed go to ``quarantine/sdmx_structures``."""
+    decoded = _quarantined(spark, sdmx_xml.decode_structures(read_table(spark, root, "sdmx_structures")), "structure_id", "sdmx_structures")
+    rows = decoded.where((F.col("layout") == sdmx_xml.STRUCTURE) & F.col("dim").isNotNull())
+    return rows.select("structure_id", "dataset", "dim", "dim_pos", "code", "code_pos", F.col("last_update").alias("prepared"))

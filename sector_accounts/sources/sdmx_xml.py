@@ -1,349 +1,224 @@
-"""SDMX-ML 2.1 messages decoded with Spark's own XML support.
+"""SDMX-ML 2.1 messages, stored one per row, decoded into observations and code lists.
 
-Two message kinds are read:
-
-- generic data messages (``GenericData``): one row per observation, with the series key
-  and attributes as maps, the period as a quarter date and the header's ``Prepared``
-  time as ``last_update``;
-- structure messages (``Structure``): one row per dataset, dimension and allowed code,
-  keeping the order of dimensions and of codes; a dimension without a code list gives
-  one row with NULL code.
-
-Replies stored as table cells are decoded with ``from_xml``, one message per row, so the
-work spreads with the replies and no message is gathered with another. Folders of
-message files are read with the ``xml`` source and a row tag, which splits large files;
-the header of each file is joined back on its path.
-
-Element names carry the namespace prefixes the provider chose, so the prefixes are
-parameters and every schema is explicit: inference would turn a lone child into a struct
-where several give an array.
+Providers choose their own namespace prefixes and, in structure-specific messages, name the
+attributes after the dataset's dimensions. So elements are matched by their local names, and
+dimensions by the names that the code lists give. Each task reads its messages with the
+standard XML parser; a message that breaks off gives no rows but its rejected content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from sector_accounts.functions.periods import to_quarter
+from sector_accounts.sources.tables import store
 
-MESSAGE = "message"
-GENERIC = "generic"
-STRUCTURE = "structure"
-COMMON = "common"
+STRUCTURE_SPECIFIC = "StructureSpecificData"
+GENERIC = "GenericData"
+STRUCTURE = "Structure"
 
-# Observation attributes that carry the observation's status flag, in order of preference.
-FLAG_ATTRIBUTES = ("OBS_FLAG", "OBS_STATUS")
+#: Decoded rows that a task holds at most before it passes them on, besides one message's.
+CHUNK = 20_000
 
+_QUARTER = r"^\d{4}-Q[1-4]$"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-def _tag(prefix: str, local: str) -> str:
-    return f"{prefix}:{local}" if prefix else local
+OBSERVATION_FIELDS = {"dims": "map<string,string>", "period": "string", "obs_value": "string", "obs_status": "string"}
+CODE_FIELDS = {"dim": "string", "dim_pos": "int", "code": "string", "code_pos": "int"}
+_ARROW = {"string": pa.string(), "int": pa.int32(), "map<string,string>": pa.map_(pa.string(), pa.string())}
 
 
-def _text(df: DataFrame, content: str) -> Column:
-    """The message text of column ``content``, decoding UTF-8 bytes."""
-    c = F.col(content)
-    return F.decode(c, "UTF-8") if isinstance(df.schema[content].dataType, BinaryType) else c
+def _walk(content: bytes, start: Callable[[list[str], dict[str, str]], None], end: Callable[[str], None]) -> tuple[str, str | None]:
+    """Call ``start`` with the path of local names and the attributes of every element, and
+    ``end`` with its name. Returns the root's name and the header's prepared time; raises
+    ``ExpatError`` if the content is not well-formed."""
+    path: list[str] = []
+    root, prepared = "", []
 
+    def opened(name: str, attributes: dict[str, str]) -> None:
+        nonlocal root
+        path.append(name.rpartition(":")[2])
+        root = root or path[0]
+        start(path, attributes)
 
-def _strings(*names: str) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names])
+    def text(data: str) -> None:
+        if path[1:] == ["Header", "Prepared"]:
+            prepared.append(data)
 
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = opened
+    parser.EndElementHandler = lambda _: end(path.pop())
+    parser.CharacterDataHandler = text
+    parser.Parse(content, True)
+    return root, "".join(prepared).strip() or None
 
-def _id_values(generic: str) -> StructType:
-    """``<Value id=".." value=".."/>`` elements under a key or attribute block."""
-    return StructType([StructField(_tag(generic, "Value"), ArrayType(_strings("_id", "_value")))])
 
+def read_observations(content: bytes, dims: list[str]) -> tuple[str, str | None, list[tuple]]:
+    """Root name, prepared time and observations of a data message in either layout.
 
-def series_schema(generic: str = GENERIC) -> StructType:
-    """One ``Series`` element of a generic data message."""
-    obs = StructType(
-        [
-            StructField(_tag(generic, "ObsDimension"), _strings("_value")),
-            StructField(_tag(generic, "ObsValue"), _strings("_value")),
-            StructField(_tag(generic, "Attributes"), _id_values(generic)),
-        ]
-    )
-    return StructType(
-        [
-            StructField(_tag(generic, "SeriesKey"), _id_values(generic)),
-            StructField(_tag(generic, "Attributes"), _id_values(generic)),
-            StructField(_tag(generic, "Obs"), ArrayType(obs)),
-        ]
-    )
-
-
-def header_schema(message: str = MESSAGE, common: str = COMMON) -> StructType:
-    """The message header: id, prepared time and the dataflow the data belongs to."""
-    ref = StructType([StructField("Ref", _strings("_agencyID", "_id", "_version"))])
-    structure = StructType(
-        [StructField("_structureID", StringType()), StructField(_tag(common, "StructureUsage"), ref)]
-    )
-    return StructType(
-        [
-            StructField(_tag(message, "ID"), StringType()),
-            StructField(_tag(message, "Prepared"), StringType()),
-            StructField(_tag(message, "Structure"), structure),
-        ]
-    )
+    An observation is ``(dimensions, period, value, status)`` as written. Its attributes are its
+    own and its series'; in a generic message, the pairs of the series key are those of the series.
+    """
+    names = {d: d.lower() for d in dims}
+    series: dict[str, str] = {}
+    own: dict[str, str] = {}
+    found: list[tuple] = []
+    shared: list[tuple[str, str]] | None = None
+
+    def codes(attributes: dict[str, str]) -> list[tuple[str, str]]:
+        lower = {k.lower(): v for k, v in attributes.items()}
+        return [(d, lower[n]) for d, n in names.items() if n in lower]
+
+    def start(path: list[str], attributes: dict[str, str]) -> None:
+        nonlocal series, own, shared
+        name, inside = path[-1], path[-2] if len(path) > 1 else ""
+        if name == "Series":
+            series, own, shared = dict(attributes), {}, None
+        elif name == "Obs":
+            own = dict(attributes)
+        elif name == "Value" and "id" in attributes:
+            if inside == "SeriesKey":
+                series[attributes["id"]] = attributes.get("value", "")
+            elif inside == "ObsKey" or inside == "Attributes" and "Obs" in path and attributes["id"] == "OBS_STATUS":
+                own[attributes["id"]] = attributes.get("value", "")
+        elif name in ("ObsDimension", "ObsValue") and "value" in attributes:
+            own["TIME_PERIOD" if name == "ObsDimension" else "OBS_VALUE"] = attributes["value"]
+
+    def end(name: str) -> None:
+        nonlocal series, shared
+        if name == "Series":
+            series, shared = {}, None
+        elif name == "Obs":
+            if own.keys() <= {"TIME_PERIOD", "OBS_VALUE", "OBS_STATUS"} and not dims_of_time:
+                # Most observations add no dimension to those of their series.
+                shared = codes(series) if shared is None else shared
+                key = shared
+            else:
+                lower = {k.lower() for k in own}
+                key = codes({k: v for k, v in series.items() if k.lower() not in lower} | own)
+            all_of = series | own
+            found.append((key, all_of.get("TIME_PERIOD"), all_of.get("OBS_VALUE"), all_of.get("OBS_STATUS")))
+
+    dims_of_time = {"time_period", "obs_value", "obs_status"} & set(names.values())
+    root, prepared = _walk(content, start, end)
+    return root, prepared, found
+
+
+def read_structure(content: bytes, _: list[str]) -> tuple[str, str | None, list[tuple]]:
+    """Root name, prepared time and ``(dim, dim_pos, code, code_pos)`` rows of a structure message.
+
+    A dimension that refers to no code list of the message gives one row without a code. The time
+    dimension and attributes give none.
+    """
+    lists: list[tuple[dict[str, str], list[str]]] = []
+    dimensions: list[tuple[str, dict[str, str]]] = []
+
+    def start(path: list[str], attributes: dict[str, str]) -> None:
+        name = path[-1]
+        if name == "Codelist":
+            lists.append((attributes, []))
+        elif name == "Code" and path[-2] == "Codelist":
+            lists[-1][1].append(attributes.get("id", ""))
+        elif name == "Dimension" and path[-2] == "DimensionList":
+            dimensions.append((attributes.get("id", ""), {}))
+        elif name == "Ref" and path[-4:-1] == ["Dimension", "LocalRepresentation", "Enumeration"]:
+            dimensions[-1][1].update(attributes)
+
+    root, prepared = _walk(content, start, lambda _: None)
+    rows: list[tuple] = []
+    for i, (dim, ref) in enumerate(dimensions):
+        same = [codes for of, codes in lists if "id" in ref and all(of.get(k) == ref[k] for k in ("id", "agencyID", "version") if k in ref and k in of)]
+        rows += [(dim, i, code, j) for j, code in enumerate(same[0])] if same and same[0] else [(dim, i, None, None)]
+    return root, prepared, rows
+
+
+def _decode(messages: DataFrame, read: Callable, id_col: str, fields: dict[str, str]) -> DataFrame:
+    """``messages`` (``id_col``, ``dataset``, ``dims``, ``content``) as rows of ``fields``.
+
+    Each row has the message's id, its ``dataset``, its root's name as ``layout`` and ``last_update``. A
+    well-formed message without rows gives one whose ``fields`` are NULL, and so does one that is not
+    well-formed, without a ``layout`` and with its content as ``rejected``. Missing and empty contents
+    give no row.
+    """
+    kind = messages.schema[id_col].dataType.simpleString()
+    nothing = (None,) * len(fields)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            types = [batch.schema.types[0], pa.string(), pa.string(), pa.string(), pa.binary(), *(_ARROW[t] for t in fields.values())]
 
-def generic_data_schema(message: str = MESSAGE, generic: str = GENERIC, common: str = COMMON) -> StructType:
-    """A whole generic data message: header and data sets of series."""
-    dataset = StructType(
-        [
-            StructField("_structureRef", StringType()),
-            StructField(_tag(generic, "Series"), ArrayType(series_schema(generic))),
-        ]
-    )
-    return StructType(
-        [
-            StructField(_tag(message, "Header"), header_schema(message, common)),
-            StructField(_tag(message, "DataSet"), ArrayType(dataset)),
-        ]
-    )
+            def pack(rows: list[tuple], types: list[pa.DataType] = types) -> pa.RecordBatch:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                return pa.RecordBatch.from_arrays(columns, [id_col, "dataset", "layout", "last_update", "rejected", *fields])
 
+            for i in range(batch.num_rows):
+                key, dataset, dims, content = (column[i].as_py() for column in batch.columns)
+                if not content:
+                    continue
+                try:
+                    layout, prepared, found = read(content, dims or [])
+                    rows += [(key, dataset, layout, prepared, None, *row) for row in found or [nothing]]
+                except expat.ExpatError:
+                    rows.append((key, dataset, None, None, content, *nothing))
+                if len(rows) >= CHUNK:
+                    yield pack(rows)
+                    rows = []
+            if rows:
+                yield pack(rows)
 
-def _as_map(block: Column, generic: str) -> Column:
-    """``Value`` elements as a map from id to value; the first of repeated ids wins and
-    elements without an id are dropped, so a sloppy message cannot fail the task."""
-    values = F.coalesce(block[_tag(generic, "Value")], F.array().cast(ArrayType(_strings("_id", "_value"))))
-    ids = F.transform(values, lambda v: v["_id"])
-    kept = F.filter(values, lambda v, i: v["_id"].isNotNull() & (F.array_position(ids, v["_id"]) == i + 1))
-    return F.map_from_entries(F.transform(kept, lambda v: F.struct(v["_id"].alias("key"), v["_value"].alias("value"))))
+    schema = f"{id_col} {kind}, dataset string, layout string, last_update string, rejected binary, "
+    return messages.select(id_col, "dataset", "dims", F.col("content").cast("binary")).mapInArrow(run, schema + ", ".join(map(" ".join, fields.items())))
 
 
-def _value(text: Column) -> Column:
-    """Observation value text to a double; missing, ``NaN`` and unparseable give NULL."""
-    v = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(v), v)
+def dataset_dimensions(codelists: DataFrame) -> DataFrame:
+    """The names of each dataset's dimensions, as ``dims``. The table is stored: it is as small as the
+    structure definitions, and with its size known Spark hands it to all tasks while it is."""
+    return store(codelists.groupBy("dataset").agg(F.array_sort(F.collect_set("dim")).alias("dims")), "dataset_dimensions")
 
 
-def _observations(series: DataFrame, keep: list[str], generic: str) -> DataFrame:
-    """Series rows (column ``_s``) to one row per observation."""
-    obs = series.select(
-        *keep,
-        _as_map(F.col("_s")[_tag(generic, "SeriesKey")], generic).alias("series_key"),
-        _as_map(F.col("_s")[_tag(generic, "Attributes")], generic).alias("_series_attrs"),
-        F.explode(F.col("_s")[_tag(generic, "Obs")]).alias("_o"),
-    )
-    period = F.trim(F.col("_o")[_tag(generic, "ObsDimension")]["_value"])
-    attrs = F.map_concat(F.col("_series_attrs"), _as_map(F.col("_o")[_tag(generic, "Attributes")], generic))
-    return obs.select(
-        *keep,
-        "series_key",
-        period.alias("time_period"),
-        to_quarter(period).alias("time"),
-        _value(F.col("_o")[_tag(generic, "ObsValue")]["_value"]).alias("value"),
-        F.coalesce(*[attrs[a] for a in FLAG_ATTRIBUTES]).alias("obs_flag"),
-        attrs.alias("attributes"),
-    )
+def decode_data(messages: DataFrame, codelists: DataFrame, id_col: str = "message_id") -> DataFrame:
+    """Data messages as one row per observation: ``dims`` (codes by dimension name), ``period``,
+    ``obs_value``, ``obs_status`` as written, beside the columns that all decoded messages have."""
+    named = messages.join(dataset_dimensions(codelists), "dataset", "left")
+    return _decode(named, read_observations, id_col, OBSERVATION_FIELDS)
 
 
-def decode_generic_data(
-    replies: DataFrame,
-    content: str = "content",
-    keep: tuple[str, ...] = ("payload_id",),
-    message: str = MESSAGE,
-    generic: str = GENERIC,
-    common: str = COMMON,
-) -> DataFrame:
-    """Generic data messages stored one per row in ``content`` (binary or text) to one
-    row per observation.
-
-    Columns: the ``keep`` columns, ``dataset`` (the dataflow id of the header, else the
-    data set's structure reference), ``series_key`` and ``attributes`` (maps; the
-    observation's attributes override the series'), ``time_period`` as sent, ``time``
-    (quarter start), ``value``, ``obs_flag`` and ``last_update`` (the header's prepared
-    time as sent). Replies that are empty or not XML give no rows.
-    """
-    text = _text(replies, content)
-    schema = generic_data_schema(message, generic, common)
-    header = F.col("_m")[_tag(message, "Header")]
-    flow = header[_tag(message, "Structure")][_tag(common, "StructureUsage")]["Ref"]["_id"]
-    msgs = replies.where(F.col(content).isNotNull()).select(
-        *keep, F.from_xml(text, schema, {"mode": "PERMISSIVE"}).alias("_m")
-    )
-    sets = msgs.select(
-        *keep,
-        header[_tag(message, "Prepared")].alias("last_update"),
-        flow.alias("_flow"),
-        F.explode(F.col("_m")[_tag(message, "DataSet")]).alias("_d"),
-    )
-    series = sets.select(
-        *keep,
-        "last_update",
-        F.coalesce("_flow", F.col("_d")["_structureRef"]).alias("dataset"),
-        F.explode(F.col("_d")[_tag(generic, "Series")]).alias("_s"),
-    )
-    out = _observations(series, [*keep, "dataset", "last_update"], generic)
-    return out.select(
-        *keep, "dataset", "series_key", "attributes", "time_period", "time", "value", "obs_flag", "last_update"
-    )
+def decode_structures(messages: DataFrame, id_col: str = "structure_id") -> DataFrame:
+    """Structure messages as one row per dimension and code, both numbered from 0 in the message's order."""
+    return _decode(messages.withColumn("dims", F.lit(None).cast("array<string>")), read_structure, id_col, CODE_FIELDS)
 
 
-def read_sdmx_xml(
-    spark: SparkSession,
-    path: str,
-    dataset: str | None = None,
-    message: str = MESSAGE,
-    generic: str = GENERIC,
-    common: str = COMMON,
-) -> DataFrame:
-    """Generic data message files below ``path`` to one row per observation.
-
-    Series are read with the row tag ``<generic>:Series``, so a large file is split over
-    tasks; each file's header is read on its own and joined on the file path. The
-    columns are those of :func:`decode_generic_data` with ``source_file`` first;
-    ``dataset``, when given, replaces the dataflow id of the headers.
-    """
-    series = (
-        spark.read.format("xml")
-        .option("rowTag", _tag(generic, "Series"))
-        .schema(series_schema(generic))
-        .load(path)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.struct("*").alias("_s"))
-    )
-    hschema = header_schema(message, common)
-    headers = (
-        spark.read.format("xml")
-        .option("rowTag", _tag(message, "Header"))
-        .schema(hschema)
-        .load(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col(_tag(message, "Prepared")).alias("last_update"),
-            F.col(_tag(message, "Structure"))[_tag(common, "StructureUsage")]["Ref"]["_id"].alias("dataset"),
-        )
-    )
-    if dataset is not None:
-        headers = headers.withColumn("dataset", F.lit(dataset))
-    # One header per file: the header side is as large as the number of files, not of rows.
-    joined = series.join(headers, "source_file", "left")
-    out = _observations(joined, ["source_file", "dataset", "last_update"], generic)
-    return out.select(
-        "source_file", "dataset", "series_key", "attributes", "time_period", "time", "value", "obs_flag",
-        "last_update",
-    )
+def rejected(decoded: DataFrame, id_col: str = "message_id") -> DataFrame:
+    """Messages that are not well-formed, with their content."""
+    return decoded.where(F.col("rejected").isNotNull()).select(id_col, "dataset", F.col("rejected").alias("content"))
 
 
-def dimension_columns(observations: DataFrame, dims: list[str] | tuple[str, ...]) -> DataFrame:
-    """Series key entries as lower-case columns, in place of the ``series_key`` map.
+def quarter(period: Column) -> Column:
+    """The first day of a quarter written like ``2021-Q3``; NULL for any other period."""
+    return F.when(period.rlike(_QUARTER), to_quarter(period))
 
-    A dimension is looked up as given, then in upper case, so ``freq`` finds ``FREQ``.
-    """
-    cols = []
-    for c in observations.columns:
-        if c == "series_key":
-            key = F.col("series_key")
-            cols += [F.coalesce(key[d], key[d.upper()]).alias(d.lower()) for d in dims]
-        else:
-            cols.append(F.col(c))
-    return observations.select(*cols)
-
-
-def structure_schema(message: str = MESSAGE, structure: str = STRUCTURE) -> StructType:
-    """A structure message: header, code lists and data structure definitions."""
-    code = StructType([StructField("_id", StringType())])
-    codelist = StructType(
-        [
-            StructField("_id", StringType()),
-            StructField("_agencyID", StringType()),
-            StructField("_version", StringType()),
-            StructField(_tag(structure, "Code"), ArrayType(code)),
-        ]
-    )
-    enumeration = StructType([StructField(_tag(structure, "Enumeration"), StructType([StructField("Ref", _strings("_id", "_agencyID"))]))])
-    dimension = StructType(
-        [
-            StructField("_id", StringType()),
-            StructField("_position", StringType()),
-            StructField(_tag(structure, "LocalRepresentation"), enumeration),
-        ]
-    )
-    dim_list = StructType([StructField(_tag(structure, "Dimension"), ArrayType(dimension))])
-    components = StructType([StructField(_tag(structure, "DimensionList"), dim_list)])
-    dsd = StructType(
-        [
-            StructField("_id", StringType()),
-            StructField("_agencyID", StringType()),
-            StructField(_tag(structure, "DataStructureComponents"), components),
-        ]
-    )
-    structures = StructType(
-        [
-            StructField(_tag(structure, "Codelists"), StructType([StructField(_tag(structure, "Codelist"), ArrayType(codelist))])),
-            StructField(
-                _tag(structure, "DataStructures"),
-                StructType([StructField(_tag(structure, "DataStructure"), ArrayType(dsd))]),
-            ),
-        ]
-    )
-    return StructType(
-        [
-            StructField(_tag(message, "Header"), _strings(_tag(message, "ID"), _tag(message, "Prepared"))),
-            StructField(_tag(message, "Structures"), structures),
-        ]
-    )
 
+def number(text: Column) -> Column:
+    """A value as written, as a double; NULL if absent, ``NaN`` or no number."""
+    text = F.trim(text)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
-def decode_codelists(
-    messages: DataFrame,
-    content: str = "content",
-    message: str = MESSAGE,
-    structure: str = STRUCTURE,
-) -> DataFrame:
-    """Structure messages stored one per row to (agency, dataset, dim, dim_pos, code,
-    code_pos, prepared) rows.
 
-    ``dim_pos`` and ``code_pos`` count from 0 in the order of the message. Each
-    dimension's code list is found by its enumeration reference among the code lists of
-    the same message, so decoding never joins across messages. The time dimension is
-    not a listed dimension and gives no row.
-    """
-    text = _text(messages, content)
-    schema = structure_schema(message, structure)
-    structs = F.col("_m")[_tag(message, "Structures")]
-    parsed = messages.where(F.col(content).isNotNull()).select(F.from_xml(text, schema, {"mode": "PERMISSIVE"}).alias("_m"))
-    dsds = parsed.select(
-        F.col("_m")[_tag(message, "Header")][_tag(message, "Prepared")].alias("prepared"),
-        structs[_tag(structure, "Codelists")][_tag(structure, "Codelist")].alias("_lists"),
-        F.explode(structs[_tag(structure, "DataStructures")][_tag(structure, "DataStructure")]).alias("_dsd"),
-    )
-    dims = dsds.select(
-        "prepared",
-        "_lists",
-        F.col("_dsd")["_agencyID"].alias("agency"),
-        F.col("_dsd")["_id"].alias("dataset"),
-        F.posexplode(
-            F.col("_dsd")[_tag(structure, "DataStructureComponents")][_tag(structure, "DimensionList")][
-                _tag(structure, "Dimension")
-            ]
-        ).alias("dim_pos", "_dim"),
-    )
-    ref = F.col("_dim")[_tag(structure, "LocalRepresentation")][_tag(structure, "Enumeration")]["Ref"]["_id"]
-    matched = F.filter(F.coalesce("_lists", F.array()), lambda cl: cl["_id"] == ref)
-    codes = F.transform(F.get(matched, 0)[_tag(structure, "Code")], lambda c: c["_id"])
-    with_codes = dims.select(
-        "agency",
-        "dataset",
-        F.col("_dim")["_id"].alias("dim"),
-        F.col("dim_pos").cast("int").alias("dim_pos"),
-        F.posexplode_outer(codes).alias("code_pos", "code"),
-        "prepared",
-    )
-    return with_codes.select(
-        "agency", "dataset", "dim", "dim_pos", "code", F.col("code_pos").cast("int").alias("code_pos"), "prepared"
+def observations(decoded: DataFrame, *layouts: str, id_col: str = "message_id") -> DataFrame:
+    """Observation rows of the messages in the given layouts."""
+    rows = decoded.where(F.col("layout").isin(*layouts) & F.col("dims").isNotNull())
+    return rows.select(
+        id_col, "dataset", "dims", quarter(F.col("period")).alias("time"), number(F.col("obs_value")).alias("value"), "obs_status", "last_update"
     )
 
 
-def read_codelists(
-    spark: SparkSession,
-    path: str,
-    message: str = MESSAGE,
-    structure: str = STRUCTURE,
-) -> DataFrame:
-    """Structure message files below ``path`` to code list rows, as
-    :func:`decode_codelists`. Structure messages are small, so each file is one row."""
-    files = spark.read.format("binaryFile").load(path).select(F.col("content"))
-    return decode_codelists(files, "content", message, structure)
+def read_message_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Message files below ``path`` in the form that the decoders take: ``message_id`` is the file's path."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("path").alias("message_id"), F.lit(dataset).alias("dataset"), "content")
