@@ -1,9 +1,9 @@
 """Exact search for the vectors with the greatest inner product, without random access.
 
-For every component, the candidates of a block are listed by its value. A query reads all its lists
-from their better ends, a stretch at a time. What it has read of a candidate, and the value at which
-each list stands, bound the candidate's score from below and above. Reading stops when few candidates
-can still be among the best; their final scores are then worked out.
+For every component, the candidates of a block are listed by its value. The lists are read from both
+ends, a stretch at a time, by all queries at once. What has been read of a candidate, and the value at
+which each list stands, bound its score from below and above. A query stops when few candidates can
+still be among its best; their final scores are then worked out.
 """
 
 from __future__ import annotations
@@ -19,42 +19,43 @@ from sector_accounts.sources.tables import read_table
 BLOCK, CANDIDATES, QUERIES = 4096, 32768, 1024
 
 #: Lists are read in so many stretches.
-STRETCHES = 16
-
-
-class Lists:
-    """One block of candidates, listed by each component."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors.T, axis=1, kind="stable")
-        self.values = np.take_along_axis(vectors.T, self.order, axis=1).astype("f8")
-        self.place = np.argsort(self.order, axis=1, kind="stable")
-
-    def best(self, query: np.ndarray, own: int, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of all candidates, but ``own``, that can be among the ``k`` best and reach ``least``."""
-        size, up = len(self.ids), query >= 0
-        others = self.ids != own
-        k = min(k, int(others.sum()))
-        if not k:
-            return self.ids[:0], self.vectors[:0, 0]
-        known, upper, weight = np.zeros(size), np.full(size, np.inf), query.astype("f8")
-        worst = weight * np.where(up, self.values[:, 0], self.values[:, -1])
-        for start in range(0, size, max(1, size // STRETCHES)):
-            stop = min(size, start + max(1, size // STRETCHES))
-            forward, back = slice(start, stop), slice(size - stop, size - start)
-            for rows, part in ((up, back), (~up, forward)):
-                gain = self.values[rows, part] * weight[rows, None]
-                known += np.bincount(self.order[rows, part].ravel(), gain.ravel(), minlength=size)
-            # The value that each list has come to is the most that an unread one can add.
-            frontier = weight * np.where(up, self.values[:, size - stop], self.values[:, stop - 1])
-            unread = np.where(up[:, None], self.place < size - stop, self.place >= stop).astype("f8")
-            upper, lower = known + frontier @ unread, (known + worst @ unread)[others]
-            least = max(least, np.partition(lower, len(lower) - k)[len(lower) - k])
-            if np.count_nonzero(upper >= least) <= max(k, size // STRETCHES):
-                break
-        left = np.flatnonzero((upper >= least) & others)
-        return self.ids[left], self.vectors[left] @ query
+STRETCHES = 5
+
+
+def _best(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, bars: np.ndarray) -> list[np.ndarray]:
+    """For each query, the rows of ``vectors`` that can be among its ``k`` best and reach its bar, the score of
+    the ``k``-th best so far. Where there is none yet, the lower bounds of this block's candidates give one.
+
+    All queries read the lists together: those with a positive weight for a component from the upper end
+    of its list, the others from the lower end.
+    """
+    size, width = vectors.shape
+    order = np.argsort(vectors.T, axis=1, kind="stable")
+    values = np.take_along_axis(vectors.T, order, axis=1).astype("f8")
+    weights = np.hstack([queries.clip(min=0), queries.clip(max=0)]).astype("f8")
+    worst = np.concatenate([values[:, 0], values[:, -1]])[:, None]
+    known, read = np.zeros((2 * width, size)), np.zeros((2 * width, size), bool)
+    left, found, bars = np.arange(len(queries)), [np.arange(0)] * len(queries), bars.copy()
+    stretch = -(-size // STRETCHES)
+    for stop in range(stretch, size + stretch, stretch):
+        start, stop = stop - stretch, min(stop, size)
+        for half, part in ((slice(width), slice(size - stop, size - start)), (slice(width, None), slice(start, stop))):
+            np.put_along_axis(known[half], order[:, part], values[:, part], axis=1)
+            np.put_along_axis(read[half], order[:, part], True, axis=1)
+        # The value that a list has come to is the most that an unread candidate can have there.
+        frontier = np.concatenate([values[:, size - stop], values[:, stop - 1]])[:, None]
+        itself = own[left, None] == ids
+        if size > k and np.isinf(bars[left]).any():
+            least = np.where(itself, -np.inf, weights[left] @ np.where(read, known, worst))
+            bars[left] = np.maximum(bars[left], np.partition(least, size - k, axis=1)[:, size - k])
+        able = (weights[left] @ np.where(read, known, frontier) >= bars[left, None]) & ~itself
+        done = (able.sum(axis=1) <= max(k, stretch)) | (stop == size)
+        for i in np.flatnonzero(done):
+            found[left[i]] = np.flatnonzero(able[i])
+        left = left[~done]
+        if not len(left):
+            break
+    return found
 
 
 def _compare(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -63,16 +64,16 @@ def _compare(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
     ids, vectors = _matrix(candidates)
     asked, wanted = _matrix(queries)
-    found: list[tuple[np.ndarray, np.ndarray]] = [(ids[:0], ids[:0])] * len(asked)
+    found, bars = [(ids[:0], ids[:0])] * len(asked), np.full(len(asked), -np.inf)
     for start in range(0, len(ids), BLOCK):
-        lists = Lists(ids[start : start + BLOCK], vectors[start : start + BLOCK])
-        for i, (own, query) in enumerate(zip(asked, wanted, strict=True)):
-            old_ids, old = found[i]
+        block = slice(start, start + BLOCK)
+        for i, left in enumerate(_best(ids[block], vectors[block], wanted, asked, k, bars)):
+            scores = np.concatenate([found[i][1], vectors[block][left] @ wanted[i]])
+            both = np.concatenate([found[i][0], ids[block][left]])
+            first = np.lexsort((both, -scores))[:k]
+            found[i] = both[first], scores[first]
             # What earlier blocks gave is a bar for later ones.
-            new_ids, new = lists.best(query, own, k, old[-1] if len(old) == k else -np.inf)
-            all_ids, scores = np.concatenate([old_ids, new_ids]), np.concatenate([old, new])
-            first = np.lexsort((all_ids, -scores))[:k]
-            found[i] = all_ids[first], scores[first]
+            bars[i] = found[i][1][-1] if len(first) == k else -np.inf
     sizes = [len(f[0]) for f in found]
     parts = [np.concatenate([f[j] for f in found]) for j in (0, 1)]
     return pa.table({"query_id": np.repeat(asked, sizes), "vec_id": parts[0], "score": parts[1]})

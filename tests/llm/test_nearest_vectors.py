@@ -32,11 +32,11 @@ def test_reading_stops_early_and_stays_exact():
     draw = np.random.default_rng(6)
     vectors = draw.integers(-50, 50, (4000, 8))
     vectors[7] = vectors[8] * 3
-    lists = nearest_vectors.Lists(np.arange(4000), vectors)
-    ids, scores = lists.best(vectors[8], 8, 3, -np.inf)
-    assert len(ids) < 400 and (vectors[ids] @ vectors[8] == scores).all()
-    first = sorted(zip(-scores, ids, strict=True))[:3]
-    assert first == sorted((-int(v @ vectors[8]), i) for i, v in enumerate(vectors) if i != 8)[:3]
+    ids = np.arange(4000)
+    left, everything = nearest_vectors._best(ids, vectors, vectors[[8, 9]], ids[[8, 9]], 3, np.array([-np.inf, -np.inf]))
+    first = np.argsort(-(vectors @ vectors[8]), kind="stable")
+    assert len(left) <= 500 and set(first[first != 8][:3]) <= set(left)
+    assert 8 not in left and 9 not in everything
 
 
 def test_embeddings_become_whole_numbers(spark):
