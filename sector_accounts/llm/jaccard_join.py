@@ -6,7 +6,7 @@ each document: where shingles that many documents hold promise many candidates,
 so that a pair must share more before it counts. Frequent shingles come last in the order.
 
 - Shingles held by few documents give candidate pairs, which are counted.
-- A frequent shingle within a prefix ties its holders to one of them, not to each other.
+- A shingle that more prefixes hold ties its holders to one of them, not to each other.
 - The ties' connected components are families. No similar pair lies in two of them, and
   every pair inside one is compared exactly, in blocks of bounded size.
 """
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sector_accounts.llm.batches import by_size
 from sector_accounts.llm.components import components
 from sector_accounts.sources.tables import read_table, store
 
@@ -34,9 +35,13 @@ COUNTED = 32
 #: Counted occurrences from which a shingle promises many candidates, and from which it is frequent.
 SHARED, FREQUENT = 2, 4
 
-#: Shared shingles that are told apart at most, most frequent first.
+#: Shared shingles that are told apart at most, most frequent first. They shorten the work, but no
+#: result or bound depends on them.
 MAX_SHARED = 1 << 20
 
+#: Documents that may meet in one shingle of their prefixes; beyond it, they are tied to one of them.
+CROWD = 64
+
 #: Documents of a family that are compared at once, on either side.
 BLOCK = 1024
 
@@ -73,13 +78,16 @@ def shared_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     document a random part of its shingles is counted."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             ids = _mix(pc.fill_null(batch.column(0), 0).to_numpy().astype("u8") * np.uint64(_MIX))
             chosen = [s[_mix(s ^ i) % np.uint64(COUNTED) == 0] for s, i in zip(shingle_sets(batch.column(1)), ids, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*chosen, np.zeros(0, "u8")]).view("i8"))], ["shingle"])
 
-    counts = docs.mapInArrow(pick, "shingle long").groupBy("shingle").count().where(F.col("count") >= SHARED)
-    found = counts.orderBy(F.desc("count"), "shingle").limit(MAX_SHARED).toPandas()
+    counts = store(docs.mapInArrow(pick, "shingle long").groupBy("shingle").count().where(F.col("count") >= SHARED), "shared_shingles")
+    # The least count from which on no more than MAX_SHARED shingles are left.
+    sizes = counts.groupBy("count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).toPandas()
+    least = sizes["count"][sizes["n"].cumsum() <= MAX_SHARED].min() if len(sizes) else SHARED
+    found = counts.where(F.col("count") >= F.lit(None if pd.isna(least) else int(least))).toPandas()
     shingles = found["shingle"].to_numpy("i8").view("u8")
     order = np.argsort(shingles)
     return shingles[order], found["count"].to_numpy()[order] >= FREQUENT
@@ -93,7 +101,7 @@ def prefixes(docs: DataFrame, shared: tuple[np.ndarray, np.ndarray]) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = spread.value
-        for batch in batches:
+        for batch in by_size(batches):
             rows = []
             for s in shingle_sets(batch.column(1)):
                 n = len(s)
@@ -111,8 +119,9 @@ def prefixes(docs: DataFrame, shared: tuple[np.ndarray, np.ndarray]) -> DataFram
     return docs.mapInArrow(cut, "doc_id long, n long, digest binary, need long, rare array<long>, frequent array<long>")
 
 
-def rare_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) that share as many rare shingles of their prefixes as they need."""
+def rare_pairs(holders: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) that share as many shingles of their prefixes as they need. No shingle of
+    ``holders`` (``shingle``, ``doc_id``, ``need``) has more than ``CROWD`` of them."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -131,15 +140,21 @@ def rare_pairs(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), np.minimum(rows[2, same], rows[2, same + k]))], ["a", "b", "need"])
             held = rows[:, rows[0] == rows[0, -1]] if rows.shape[1] else None
 
-    each = sets.select(F.explode("rare").alias("shingle"), "doc_id", "need").repartition("shingle").sortWithinPartitions("shingle")
+    each = holders.repartition("shingle").sortWithinPartitions("shingle")
     found = each.mapInArrow(pairs, "a long, b long, need long").groupBy("a", "b", "need").count()
     return found.where(F.col("count") >= F.col("need")).select("a", "b")
 
 
-def frequent_ties(sets: DataFrame) -> DataFrame:
-    """Holders of a frequent shingle within their prefix, each tied to the first of them."""
-    each = sets.select(F.explode("frequent").alias("shingle"), "doc_id")
-    return each.join(each.groupBy("shingle").agg(F.min("doc_id").alias("a")), "shingle").select("a", F.col("doc_id").alias("b")).distinct()
+def candidate_ties(sets: DataFrame) -> DataFrame:
+    """Ties (``a``, ``b``) whose components hold all similar documents together: pairs that share enough, and the
+    holders of each frequent or crowded shingle, tied to the first of them."""
+    rare = sets.select(F.explode("rare").alias("shingle"), "doc_id", "need")
+    frequent = sets.select(F.explode("frequent").alias("shingle"), "doc_id", F.lit(None).cast("long").alias("need"))
+    each = rare.union(frequent)
+    crowds = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.count("need").alias("rare"), F.min("doc_id").alias("a")).where("n > 1")
+    met = store(each.join(crowds.select("shingle", "a", ((F.col("n") > CROWD) | (F.col("rare") == 0)).alias("crowded")), "shingle"), "shared_prefixes")
+    ties = met.where("crowded").select("a", F.col("doc_id").alias("b")).distinct()
+    return rare_pairs(met.where(~F.col("crowded")).select("shingle", "doc_id", "need")).union(ties)
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -209,7 +224,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     every = store(prefixes(docs, shared_shingles(docs)), "shingle_prefixes")
     linked = every.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     sets = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("need", "rare", "frequent")).alias("s")).select("doc_id", "s.*")
-    found = components(rare_pairs(sets).union(frequent_ties(sets)))
+    found = components(candidate_ties(sets))
     families = found.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     families = families.union(families.select("family", "family").distinct())
     least = components(similar_links(docs, families))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ import corpus_pipeline
 from sector_accounts.llm import (
     bpe, exact_dedup, jaccard_join, language_id, main_text, packing, quality_rules, toxicity, url_filter, warc,
 )
+from sector_accounts.llm.batches import by_size
 from sector_accounts.llm.components import components
 from sector_accounts.llm.lexicon import Lexicon, compile_lexicon
 from sector_accounts.llm.tokens import encode_column, split_parts, split_words, tokenizer_file, word_encoder
@@ -73,7 +75,9 @@ def test_packing_cuts_every_id_into_one_sequence(docs, empty):
 def test_bpe_round_trip(docs, empty):
     spec = tokenizer_file(bpe.TOKENIZER)
     whole = Tokenizer.from_str(spec)
-    rows = bpe.decode(bpe.encode(docs, spec, bpe.share_lexicon(docs, spec)), spec).collect()
+    lexicon = bpe.share_lexicon(docs, spec)
+    rows = bpe.decode(bpe.encode(docs, spec, lexicon), spec).collect()
+    assert bpe.encode_and_decode(docs, spec, lexicon).collect() == rows
     assert {r.doc_id: (r.ids, r.text) for r in rows} == {i: (whole.encode(t or "", add_special_tokens=False).ids, t or "") for i, t in enumerate(TEXTS)}
     assert bpe.encode(empty, spec, bpe.share_lexicon(empty, spec)).count() == 0
 
@@ -263,3 +267,10 @@ def test_classifiers_without_anything_to_learn_from(spark, docs):
     score = toxicity.scorer(spark, toxicity.fit(nothing, nothing.select("doc_id", "toxic")))
     rows = spark.createDataFrame([("any text",), ("",), (None,)], "text string").select(score("text")).collect()
     assert len(set(rows)) == 1 and rows[0][0] < 0.1
+
+
+def test_slices_hold_all_rows_and_little_text():
+    texts = ["a" * 30, None, "", "b" * 5, "c" * 200, "d" * 60, "e" * 40, "f"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    slices = list(by_size([batch, batch.slice(0, 0), batch.slice(4, 3)], most=100))
+    assert [s.column(0).to_pylist() for s in slices] == [[0, 1, 2, 3], [4], [5, 6], [7], [4], [5, 6]]
