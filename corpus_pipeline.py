@@ -8,23 +8,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from sector_accounts.llm import exact_dedup, jaccard_join, language_id, packing, toxicity
 from sector_accounts.llm.tokens import tokenizer_file
 from sector_accounts.sources.tables import read_table, store
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key``, stored so that it stays: ids can be missing or repeated."""
-    return store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells its rows apart: ``doc_id`` where that does, else a new
+    one, stored with the rows so that it stays."""
+    n, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if n == ids and docs.schema["doc_id"].dataType in (IntegerType(), LongType()):
+        return docs, "doc_id"
+    key = "row_key"
+    while key in docs.columns:
+        key = f"_{key}"
+    return store(docs.withColumn(key, F.monotonically_increasing_id()), "keyed_documents"), key
 
 
-def _keep_first(keyed: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of each group (``row_key``, ``group``): that with the smallest ``doc_id``, or any
-    if none has an id."""
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(F.min(order)["row_key"].alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").drop("row_key")
+def _keep_first(docs: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """One row of each group (``id``, ``group``): that with the smallest ``doc_id``, or any if none has an id.
+
+    Only keys are grouped. Those of the rows that go are stored, and while they are few, the rows that stay
+    don't move.
+    """
+    ids = docs.select(F.col(key).alias("id"), "doc_id").join(groups, "id")
+    first = ids.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "id"))["id"].alias("first"))
+    gone = store(ids.join(first, "group").where("id != first").select(F.col("id").alias(key)), "dropped_documents")
+    return docs.join(gone, key, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,17 +53,17 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of equal texts, as one row."""
-    keyed = _keyed(docs)
-    digests = store(exact_dedup.text_digests(keyed, "row_key"), "text_digests")
+    keyed, key = _keyed(docs)
+    digests = store(exact_dedup.text_digests(keyed, key), "text_digests")
     found = exact_dedup.deduplicate(digests, exact_dedup.first_half(digests))
-    return _keep_first(keyed, found.selectExpr("doc_id AS row_key", "keep_id AS group")).select(*docs.columns)
+    return _keep_first(keyed, key, found.selectExpr("doc_id AS id", "keep_id AS group")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies, as one row."""
-    keyed = _keyed(docs)
-    found = jaccard_join.group_similar(keyed, "row_key")
-    return _keep_first(keyed, found.selectExpr("doc_id AS row_key", "component_id AS group")).select(*docs.columns)
+    keyed, key = _keyed(docs)
+    found = jaccard_join.group_similar(keyed, key)
+    return _keep_first(keyed, key, found.selectExpr("doc_id AS id", "component_id AS group")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
