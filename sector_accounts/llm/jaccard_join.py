@@ -40,7 +40,7 @@ SHARED, FREQUENT = 2, 4
 MAX_SHARED = 1 << 20
 
 #: Documents that may meet in one shingle of their prefixes; beyond it, they are tied to one of them.
-CROWD = 64
+CROWD = 1024
 
 #: Documents of a family that are compared at once, on either side.
 BLOCK = 1024
@@ -119,42 +119,47 @@ def prefixes(docs: DataFrame, shared: tuple[np.ndarray, np.ndarray]) -> DataFram
     return docs.mapInArrow(cut, "doc_id long, n long, digest binary, need long, rare array<long>, frequent array<long>")
 
 
-def rare_pairs(holders: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) that share as many shingles of their prefixes as they need. No shingle of
-    ``holders`` (``shingle``, ``doc_id``, ``need``) has more than ``CROWD`` of them."""
+def rare_ties(sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share as many rare shingles of their prefixes as they need. The holders
+    of a shingle that turns out to be in more than ``CROWD`` prefixes are tied to one of them instead."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held = np.zeros((3, 0), "i8")  # of the last shingle, which may go on in the next batch
+        crowd: tuple[int, int] | None = None  # the last shingle and a holder, if it is crowded
+
+        def ties(a: np.ndarray, b: np.ndarray, need: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), need)], ["a", "b", "need"])
+
         for batch in batches:
-            rows = np.stack([c.to_numpy() for c in batch.columns])
-            rows = rows if held is None else np.hstack([held, rows])
-            # The last shingle may go on in the next batch; its rows are paired with those there.
-            done = rows.shape[1] if held is None else held.shape[1]
-            first_new = 0 if held is None else done
+            rows = np.hstack([held, np.stack([c.to_numpy() for c in batch.columns])])
+            old, starts = held.shape[1], np.flatnonzero(np.diff(rows[0], prepend=~rows[0, :1]))
+            sizes = np.diff(starts, append=rows.shape[1])
+            first, many = np.repeat(rows[1, starts], sizes), np.repeat(sizes > CROWD, sizes)
+            if crowd and len(rows[0]) and rows[0, 0] == crowd[0]:
+                first[: sizes[0]], many[: sizes[0]] = crowd[1], True
+            if many.any():
+                yield ties(first[many], rows[1, many], np.zeros(many.sum(), "i8"))
+            if rows.shape[1]:
+                crowd = (rows[0, -1], first[-1]) if many[-1] else None
+            # Held rows have met each other before.
+            new, rows = (np.arange(rows.shape[1]) >= old)[~many], rows[:, ~many]
             for k in range(1, rows.shape[1]):
                 same = np.flatnonzero(rows[0, k:] == rows[0, :-k])
                 if not len(same):
                     break
-                same = same[same + k >= first_new]
-                a, b = rows[1, same], rows[1, same + k]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(a, b), np.maximum(a, b), np.minimum(rows[2, same], rows[2, same + k]))], ["a", "b", "need"])
-            held = rows[:, rows[0] == rows[0, -1]] if rows.shape[1] else None
+                same = same[new[same + k]]
+                yield ties(rows[1, same], rows[1, same + k], np.minimum(rows[2, same], rows[2, same + k]))
+            held = rows[:, rows[0] == rows[0, -1]] if rows.shape[1] and not crowd else rows[:, :0]
 
-    each = holders.repartition("shingle").sortWithinPartitions("shingle")
+    each = sets.select(F.explode("rare").alias("shingle"), "doc_id", "need").repartition("shingle").sortWithinPartitions("shingle")
     found = each.mapInArrow(pairs, "a long, b long, need long").groupBy("a", "b", "need").count()
     return found.where(F.col("count") >= F.col("need")).select("a", "b")
 
 
-def candidate_ties(sets: DataFrame) -> DataFrame:
-    """Ties (``a``, ``b``) whose components hold all similar documents together: pairs that share enough, and the
-    holders of each frequent or crowded shingle, tied to the first of them."""
-    rare = sets.select(F.explode("rare").alias("shingle"), "doc_id", "need")
-    frequent = sets.select(F.explode("frequent").alias("shingle"), "doc_id", F.lit(None).cast("long").alias("need"))
-    each = rare.union(frequent)
-    crowds = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.count("need").alias("rare"), F.min("doc_id").alias("a")).where("n > 1")
-    met = store(each.join(crowds.select("shingle", "a", ((F.col("n") > CROWD) | (F.col("rare") == 0)).alias("crowded")), "shingle"), "shared_prefixes")
-    ties = met.where("crowded").select("a", F.col("doc_id").alias("b")).distinct()
-    return rare_pairs(met.where(~F.col("crowded")).select("shingle", "doc_id", "need")).union(ties)
+def frequent_ties(sets: DataFrame) -> DataFrame:
+    """Holders of a frequent shingle within their prefix, each tied to the first of them."""
+    each = sets.select(F.explode("frequent").alias("shingle"), "doc_id")
+    return each.join(each.groupBy("shingle").agg(F.min("doc_id").alias("a")), "shingle").select("a", F.col("doc_id").alias("b")).distinct()
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -224,7 +229,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     every = store(prefixes(docs, shared_shingles(docs)), "shingle_prefixes")
     linked = every.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     sets = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("need", "rare", "frequent")).alias("s")).select("doc_id", "s.*")
-    found = components(candidate_ties(sets))
+    found = components(rare_ties(sets).union(frequent_ties(sets)))
     families = found.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     families = families.union(families.select("family", "family").distinct())
     least = components(similar_links(docs, families))

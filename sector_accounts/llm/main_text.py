@@ -45,10 +45,19 @@ APART_NAMES = frozenset(
 #: Elements and roles that mark the article.
 MAIN = frozenset(("article", "main"))
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+
+#: A comment or declaration that the page ends within; its groups are those of a tag.
+OPEN_END = re.compile(r"<[!?].*()()()", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+#: Open elements that the start of another one ends, as their end tags may be left out.
+ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+
+#: Elements that can be open within each other; deeper ones stand beside the last, as in browsers.
+DEPTH = 512
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements whose names never speak of all they hold.
@@ -119,6 +128,7 @@ def blocks_of(page: str) -> list[Block]:
     out: list[Block] = []
     ends: dict[str, dict[int, int]] = {}
     at = links = 0
+    last = page.rfind(">") + 1  # there is no whole tag behind it
     current: Block | None = None
 
     def add(text: str) -> None:
@@ -133,7 +143,7 @@ def blocks_of(page: str) -> list[Block]:
         current.linked += len(text) * bool(links)
 
     while at < len(page):
-        tag = TAG.search(page, at)
+        tag = TAG.search(page, at) if at < last else OPEN_END.search(page, at)
         add(page[at : tag.start() if tag else len(page)])
         if not tag:
             break
@@ -160,8 +170,14 @@ def blocks_of(page: str) -> list[Block]:
             end = end or (re.compile("(?=<body)", re.I).search(page, at) if name == "head" else None)
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
-            if name in ("p", "li") and open_ and elements[open_[-1]].name == name:
-                open_.pop()
+            while name in ENDS:
+                outer = next((i for i in reversed(range(len(open_))) if elements[open_[i]].name not in INLINE), None)
+                if outer is None or elements[open_[outer]].name not in ENDS[name]:
+                    break
+                del open_[outer:]
+                links = sum(elements[n].name == "a" for n in open_)
+            if len(open_) == DEPTH:
+                links -= elements[open_.pop()].name == "a"
             words = {w for found in NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if tag[3] else set()
             parent = open_[-1] if open_ else 0
             around = elements[parent]

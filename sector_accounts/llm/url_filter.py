@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_accounts.llm.tokens import tokenizer_file
-from sector_accounts.sources.tables import read_table
+from sector_accounts.sources.tables import read_table, store
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -37,6 +37,13 @@ UNWANTED = (
     "adult", "ads", "betting", "casino", "escort", "malware", "phishing", "pills", "poker", "porn", "sex", "spam", "track", "viagra", "warez", "xxx",
 )
 
+#: Unwanted words that harmless names are made of too ("trackandfield"). They tell of an unwanted site only
+#: where they stand alone; cut from a longer name, each is a word of its own that the classifier learns.
+DOUBTFUL = frozenset(("adult", "ads", "escort", "sex", "track"))
+
+#: Occurrences that a word is taken to have had before, spread over both classes as all words are.
+EXPECTED = 2.0
+
 #: Words that the classifier knows at most, most frequent first.
 VOCABULARY = 50_000
 
@@ -99,7 +106,8 @@ def url_words(urls: DataFrame, spec: str) -> DataFrame:
                 words = []
                 for name in re.findall("[a-z]+", f"{host} {path.lower()}"):
                     if name not in seen:
-                        seen[name] = segment(name, shared.value)
+                        cut = segment(name, shared.value)
+                        seen[name] = [f"{w}~" if w in DOUBTFUL else w for w in cut] if len(cut) > 1 else cut
                     words += seen[name]
                 out.append(words)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.list_(pa.string()))], [*batch.schema.names, "words"])
@@ -109,14 +117,19 @@ def url_words(urls: DataFrame, spec: str) -> DataFrame:
 
 def word_scores(urls: DataFrame) -> tuple[dict[str, float], float]:
     """Log odds of blocking for each word, and before any word, over all of ``urls``. Words are
-    counted once per URL, with one added to each count."""
+    counted once per URL. The fewer URLs a word is in, the closer its odds are to those of all words,
+    so that a rare one says little."""
     unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
     each = urls.select(F.coalesce(unwanted, F.lit(False)).cast("long").alias("bad"), F.explode(F.array_distinct("words")).alias("word"))
     counts = each.groupBy("word").agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("n"))
     known = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     pages = urls.agg(F.count_if(unwanted).alias("bad"), F.count(F.lit(1)).alias("n")).first()
-    bad, good = sum(r.bad for r in known) + len(known) + 1, sum(r.n - r.bad for r in known) + len(known) + 1
-    scores = {r.word: math.log((r.bad + 1) / bad) - math.log((r.n - r.bad + 1) / good) for r in known}
+    usual = (sum(r.bad for r in known) + 1) / (sum(r.n for r in known) + 2)
+
+    def odds(share: float) -> float:
+        return math.log(share / (1 - share))
+
+    scores = {r.word: odds((r.bad + EXPECTED * usual) / (r.n + EXPECTED)) - odds(usual) for r in known}
     return scores, math.log((pages.bad + 1) / (pages.n - pages.bad + 1))
 
 
@@ -129,7 +142,7 @@ def filter_urls(pages: DataFrame, spec: str, rules: dict[str, str] | None = None
     """
     rules = RULES if rules is None else rules
     urls = pages.select("page_id", F.col("url").cast("string").alias("url")).withColumns(url_parts(F.col("url"))).drop("url")
-    urls = url_words(urls, spec)
+    urls = store(url_words(urls, spec), "url_words")
     scores, prior = word_scores(urls)
     shared = pages.sparkSession.sparkContext.broadcast(scores)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -232,6 +233,14 @@ def test_url_verdicts(spark):
     assert url_filter.filter_urls(pages.where("false"), tokenizer_file(url_filter.TOKENIZER)).count() == 0
 
 
+def test_rare_and_ambiguous_words_of_harmless_names_do_not_block(spark, data_folder):
+    harmless = ["https://harbour.eu/", "https://cityhospital.eu/visiting-hours", "https://trackandfield.org/", "https://adultlearning.org/courses"]
+    added = spark.createDataFrame([(-i, u) for i, u in enumerate([*harmless, "https://best-casino.eu/", "https://adult.eu/"], 1)], "page_id long, url string")
+    pages = spark.read.parquet(f"{data_folder}/pages.parquet").select("page_id", "url").union(added)
+    rows = url_filter.filter_urls(pages, tokenizer_file(url_filter.TOKENIZER)).where("page_id < 0").collect()
+    assert {r.page_id: r.verdict for r in rows} == {-1: "allow", -2: "allow", -3: "allow", -4: "allow", -5: "block", -6: "block"}
+
+
 @pytest.mark.parametrize("word", url_filter.UNWANTED)
 def test_every_unwanted_word_is_found_in_names(word):
     costs = url_filter.word_costs(tokenizer_file(url_filter.TOKENIZER))
@@ -269,6 +278,29 @@ def test_classifiers_without_anything_to_learn_from(spark, docs):
     assert len(set(rows)) == 1 and rows[0][0] < 0.1
 
 
+@pytest.mark.parametrize("junk", ["<td>cell ", "<div>part ", "<a ", "<a href='x' ", "<dd><b>word "])
+def test_long_pages_of_unclosed_tags_take_seconds(junk):
+    start = time.process_time()
+    text = main_text.main_text("<article><p>The story itself, told in one long and quiet sentence.</p></article>" + junk * (1_000_000 // len(junk)))
+    assert "The story itself" in text and time.process_time() - start < 30
+
+
+def test_crowded_shingles_tie_their_holders(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", 3)
+    holders = {1: range(1, 12), 2: [20, 21, 22], 3: [30, 31]}
+    sets = spark.createDataFrame([(d, [s], 1) for s, ds in holders.items() for d in ds], "doc_id long, rare array<long>, need long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        found = {tuple(r) for r in jaccard_join.rare_ties(sets).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    groups = {d: {d} for ds in holders.values() for d in ds}
+    for a, b in found:
+        merged = groups[a] | groups[b]
+        groups |= dict.fromkeys(merged, merged)
+    assert {frozenset(g) for g in groups.values()} == {frozenset(ds) for ds in holders.values()}
+
+
 def test_slices_hold_all_rows_and_little_text():
     texts = ["a" * 30, None, "", "b" * 5, "c" * 200, "d" * 60, "e" * 40, "f"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
