@@ -99,8 +99,11 @@ def cell_counts(col: Column) -> tuple[Column, Column]:
 # A JSON string. Possessive repetition never steps back, so its length costs no stack.
 JSON_STRING = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
 
-# The type of a cell and what follows its next "source": one string, or all up to a bracket.
-CELL_PATTERN = rf'"cell_type"\s*+:\s*+"(code|markdown)"[\s\S]*?"source"\s*+:\s*+({JSON_STRING}|\[[^\]]*+\])'
+# An array of JSON strings, whatever separates them; brackets inside a string don't end it.
+STRING_ARRAY = rf"\[(?:[\s,]*+{JSON_STRING})*+[\s,]*+\]"
+
+# The type of a cell and its source, one string or an array of them, before the next cell's type.
+CELL_PATTERN = rf'"cell_type"\s*+:\s*+"(code|markdown)"(?:(?!"cell_type")[\s\S])*?"source"\s*+:\s*+({JSON_STRING}|{STRING_ARRAY})'
 
 
 def _decode_source(src: Column) -> Column:

@@ -103,3 +103,12 @@ def test_salvage_finds_cells_in_cut_text(spark):
     df = spark.createDataFrame([(7, text)], "doc_id long, text string")
     cells = [(r.cell_type, r.source) for r in documents.salvage_cells(df).collect()]
     assert cells == [("markdown", "# Title\ntext")]
+
+
+def test_salvage_keeps_brackets_and_cells_apart(spark):
+    # Made-up cells: brackets in sources, a cell without a source, an empty source and a very long one.
+    code, link, long = ["x = y[0]\n", 'z = [1, "]"]'], "see [here](there)", "a[1] = 2\n" * 110_000
+    cells = [("code", code), ("markdown", None), ("markdown", [link]), ("code", []), ("code", [long])]
+    text = json.dumps({"cells": [{"cell_type": t, "metadata": {}} | ({} if s is None else {"source": s}) for t, s in cells]})[:-2] + ", oops"
+    rows = documents.salvage_cells(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.cell_type, r.source) for r in rows] == [("code", "".join(code)), ("markdown", link), ("code", ""), ("code", long)]
