@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sector_accounts.llm.batches import by_size
 from sector_accounts.llm.samples import held_out
 from sector_accounts.llm.tokens import split_words
 from sector_accounts.sources.tables import read_table, store
@@ -31,8 +32,8 @@ VOTERS = 400
 #: Evidence that a feature needs to become a voter: documents times the log of its lift.
 MIN_EVIDENCE = 8.0
 
-#: Share of the votes that the thinned copies of training rows keep.
-THINNED = 0.3
+#: Shares of the votes that the thinned copies of training rows keep.
+THINNED = (0.3, 0.15)
 
 THRESHOLD = 0.7
 
@@ -73,11 +74,15 @@ def label_model(votes: np.ndarray, gold: np.ndarray, steps: int = 20) -> np.ndar
 
 
 def with_thinned(votes: np.ndarray, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and a copy of each with few of its votes, as short texts show few signs. Copies
+    """The rows and copies of each with few of its votes, as short texts show few signs. Copies
     that lose all their votes are left out."""
-    thin = votes * (np.random.default_rng(0).random(votes.shape) < THINNED)
-    kept = thin.any(axis=1) | ~votes.any(axis=1)
-    return np.vstack([votes, thin[kept]]), np.concatenate([posterior, posterior[kept]])
+    rows, labels = [votes], [posterior]
+    for seed, share in enumerate(THINNED):
+        thin = votes * (np.random.default_rng(seed).random(votes.shape) < share)
+        kept = thin.any(axis=1) | ~votes.any(axis=1)
+        rows.append(thin[kept])
+        labels.append(posterior[kept])
+    return np.vstack(rows), np.concatenate(labels)
 
 
 def linear_classifier(x: np.ndarray, y: np.ndarray, steps: int = 1000, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
@@ -158,7 +163,8 @@ def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[..., Column]:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts))
+        slices = by_size([pa.RecordBatch.from_arrays([texts], ["text"])], 0)
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part.column(0)) for part in slices)]))
 
     return lambda text: score(F.col(text).cast("string"))
 
