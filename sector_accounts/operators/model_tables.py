@@ -120,18 +120,27 @@ def sector_reconciliation(nf_tr: DataFrame, f_tr: DataFrame, f_bs: DataFrame, f_
     return tied.select("geo", "time", "sector", *[F.col(c).cast("double").alias(c) for c in amounts])
 
 
-def model_dataset(nf_tr: DataFrame, f_tr: DataFrame) -> DataFrame:
-    """The model's variables as columns, one row per country and quarter that has any of them.
+def _variables(rows: DataFrame, wanted: dict[str, tuple[str, str]]) -> DataFrame:
+    """The values of the wanted (item, sector) pairs as columns, one row per country and quarter that has any.
 
     Each is the value of one series, so the aggregation picks it; it sums nothing.
     """
-    uses = _national(nf_tr).where((F.col("freq") == "Q") & (F.col("direct") == "PAID"))
-    net = f_tr.where((F.col("freq") == "Q") & (F.col("unit") == F_UNIT) & (F.col("finpos") == "NET") & (F.col("na_item") == "B9F"))
-    wanted = MODEL_VARIABLES | {f"nl_{e}": ("B9", s) for e, s in SECTOR_ENDINGS.items()} | {f"nlf_{e}": ("B9F", s) for e, s in SECTOR_ENDINGS.items()}
-    rows = _union(df.select("geo", "time", "na_item", "sector", "value") for df in (uses.where(F.col("na_item") != "B9F"), net))
     is_wanted = {name: (F.col("na_item") == item) & (F.col("sector") == sector) for name, (item, sector) in wanted.items()}
     variable = F.coalesce(*[F.when(c, F.lit(name)) for name, c in is_wanted.items()])
     return (
         rows.withColumn("variable", variable).where(F.col("variable").isNotNull())
         .groupBy("geo", "time").agg(*[F.max(F.when(F.col("variable") == name, F.col("value"))).alias(name) for name in wanted])
     )
+
+
+def uses_variables(nf_tr: DataFrame, wanted: dict[str, tuple[str, str]]) -> DataFrame:
+    """Model variables that the uses side of the non-financial accounts gives, as columns."""
+    return _variables(_national(nf_tr).where((F.col("freq") == "Q") & (F.col("direct") == "PAID")), wanted)
+
+
+def model_dataset(nf_tr: DataFrame, f_tr: DataFrame) -> DataFrame:
+    """The model's variables as columns, one row per country and quarter that has any of them."""
+    uses = _national(nf_tr).where((F.col("freq") == "Q") & (F.col("direct") == "PAID"))
+    net = f_tr.where((F.col("freq") == "Q") & (F.col("unit") == F_UNIT) & (F.col("finpos") == "NET") & (F.col("na_item") == "B9F"))
+    wanted = MODEL_VARIABLES | {f"nl_{e}": ("B9", s) for e, s in SECTOR_ENDINGS.items()} | {f"nlf_{e}": ("B9F", s) for e, s in SECTOR_ENDINGS.items()}
+    return _variables(_union(df.select("geo", "time", "na_item", "sector", "value") for df in (uses.where(F.col("na_item") != "B9F"), net)), wanted)

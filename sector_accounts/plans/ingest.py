@@ -183,9 +183,17 @@ def read_sdmx_xml(spark: SparkSession, root: str) -> DataFrame:
     return sdmx_xml.observations(decoded_messages(spark, root), sdmx_xml.GENERIC, sdmx_xml.STRUCTURE_SPECIFIC)
 
 
-def read_codelists(spark: SparkSession, root: str) -> DataFrame:
-    """Dimensions and codes of every delivered structure message, one row per code, in the message's
-    order. Messages that are not well-formed go to ``quarantine/sdmx_structures``."""
+def decoded_structures(spark: SparkSession, root: str) -> DataFrame:
+    """Dimensions and codes of every delivered structure message, one row per code, in the message's order.
+
+    A message without dimensions gives one row without any. Those that are not well-formed go to
+    ``quarantine/sdmx_structures``.
+    """
     decoded = _quarantined(spark, sdmx_xml.decode_structures(read_table(spark, root, "sdmx_structures")), "structure_id", "sdmx_structures")
-    rows = decoded.where((F.col("layout") == sdmx_xml.STRUCTURE) & F.col("dim").isNotNull())
+    rows = decoded.where(F.col("layout") == sdmx_xml.STRUCTURE)
     return rows.select("structure_id", "dataset", "dim", "dim_pos", "code", "code_pos", F.col("last_update").alias("prepared"))
+
+
+def read_codelists(spark: SparkSession, root: str) -> DataFrame:
+    """The code lists of every delivered structure message."""
+    return decoded_structures(spark, root).where(F.col("dim").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sector_accounts.operators import catalog, model_tables, reconcile, revisions, slices
+from sector_accounts.operators import catalog, consumption, flow_of_funds, model_tables, reconcile, revisions, slices
 from sector_accounts.operators.current import current_rows
 from sector_accounts.plans.current_sql import CURRENT_F_GL_SQL, CURRENT_F_OC_SQL, CURRENT_F_TR_SQL, current_view_sql
 from sector_accounts.plans.ingest import decoded_messages
@@ -93,6 +93,29 @@ SELECT geo, time, {_VARIABLES_SQL} FROM r WHERE sector IN ('S1', 'S11', 'S12', '
 """
 
 
+def consumption_function(spark: SparkSession, root: str) -> DataFrame:
+    """How household consumption follows disposable income and wealth, per country."""
+    return consumption.consumption_function(*_current(spark, root, "nf_tr", "f_bs"))
+
+
+# The normal equations solved by hand; countries whose two columns depend on each other don't occur here.
+CONSUMPTION_FUNCTION_SQL = f"""
+WITH m AS (SELECT geo, time, c, yd_hh AS y FROM ({MODEL_DATASET_SQL}) WHERE c IS NOT NULL AND yd_hh IS NOT NULL),
+w AS (SELECT geo, time + INTERVAL 3 MONTH AS time, SUM(CASE finpos WHEN 'ASS' THEN value ELSE -value END) AS w FROM ({_BS})
+      WHERE unit = 'MIO_EUR' AND sector = 'S14_S15' AND na_item SIMILAR TO 'F[1-8]' AND finpos IN ('ASS', 'LIAB')
+      GROUP BY geo, time HAVING COUNT(*) = COUNT(value)),
+q AS (SELECT * FROM m JOIN w USING (geo, time)),
+s AS (SELECT geo, COUNT(*) AS n, SUM(y * y) AS yy, SUM(w * w) AS ww, SUM(y * w) AS yw, SUM(c * y) AS cy, SUM(c * w) AS cw FROM q GROUP BY geo),
+f AS (SELECT geo, n, CASE WHEN n >= 3 THEN (cy * ww - cw * yw) / (yy * ww - yw * yw) END AS a, CASE WHEN n >= 3 THEN (cw * yy - cy * yw) / (yy * ww - yw * yw) END AS b FROM s)
+SELECT geo, n AS n_quarters, a AS a_income, b AS a_wealth, sqrt(AVG((c - a * y - b * w) ** 2)) AS rmse FROM q JOIN f USING (geo) GROUP BY ALL
+"""
+
+
+def balanced_flow_of_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Financial transactions that close over sectors and instruments, stored."""
+    return store(flow_of_funds.balanced_flow_of_funds(*_current(spark, root, "nf_tr", "f_tr")), "balanced_flow_of_funds")
+
+
 def revision_analysis(spark: SparkSession, root: str) -> DataFrame:
     """How much published non-financial figures change after their first release, per series."""
     return revisions.revision_analysis(read_table(spark, root, "nf_tr"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
-from sector_accounts.operators import model_tables, reconcile, revisions, slices
+from sector_accounts.operators import consumption, flow_of_funds, model_tables, reconcile, revisions, slices
 from sector_accounts.plans import model
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -16,6 +17,7 @@ JOBS = [
     (model.sector_reconciliation, model.SECTOR_RECONCILIATION_SQL),
     (model.model_dataset, model.MODEL_DATASET_SQL),
     (model.revision_analysis, model.REVISION_ANALYSIS_SQL),
+    (model.consumption_function, model.CONSUMPTION_FUNCTION_SQL),
 ]
 NF = "freq string, unit string, direct string, sector string, na_item string, s_adj string, geo string, time date, value double"
 FIN = "freq string, unit string, sector string, finpos string, na_item string, geo string, time date, value double"
@@ -123,6 +125,60 @@ def test_reply_panel_takes_dimensions_by_role(spark):
     assert [tuple(r) for r in slices.w2w_panel(slices.reply_panel(replies, roles)).collect()] == [("PL", Q1, "S11", "S12", "F4", "A", None, None, 1.0, "QSA")]
 
 
-@pytest.mark.parametrize("job", [model.w2w_reconciled, model.balancing_items_with_fallback, model.loan_panel_from_replies])
+@pytest.mark.parametrize("job", [model.w2w_reconciled, model.balancing_items_with_fallback, model.loan_panel_from_replies, model.balanced_flow_of_funds])
 def test_jobs_on_delivered_tables(spark, job):
     assert job(spark, data_root("sf0.01")).count() > 0
+
+
+def _household(spark, geo, quarters):
+    """Accounts made up for the test: per quarter, consumption, income and the wealth three months before."""
+    nf, bs = [], []
+    for i, (c, income, wealth) in enumerate(quarters):
+        at, before = (dt.date(2020 + n // 4, n % 4 * 3 + 1, 1) for n in (i + 1, i))
+        nf += [("Q", "CP_MEUR", "PAID", "S14_S15", item, "NSA", geo, at, v) for item, v in (("P31", c), ("B6G", income))]
+        bs += [("Q", "MIO_EUR", "S14_S15", p, "F2", geo, before, v) for p, v in (("ASS", wealth), ("LIAB", 1.0))]
+    return spark.createDataFrame(nf, NF), spark.createDataFrame(bs, FIN)
+
+
+def test_consumption_follows_income_and_opening_wealth(spark):
+    exact = [(0.5 * y + 0.1 * (w - 1), y, w) for y, w in ((10.0, 101.0), (20.0, 51.0), (30.0, 71.0), (25.0, 11.0))]
+    countries = {
+        "AA": [*exact, (7.0, None, 5.0), (7.0, 5.0, None)],
+        "BB": exact[:2],
+        "CC": [(1.0, y, 3 * y + 1) for y in (0.1, 0.7, 1.3, 2.9)],
+        "DD": [(None, 1.0, 2.0)],
+        "EE": [(1.0, 0.0, 2.0)] * 3,
+    }
+    parts = [_household(spark, geo, rows) for geo, rows in countries.items()]
+    nf, bs = (parts[0][i].union(parts[1][i]).union(parts[2][i]).union(parts[3][i]).union(parts[4][i]) for i in (0, 1))
+    got = {r.geo: tuple(r)[1:] for r in consumption.consumption_function(nf, bs).collect()}
+    assert got.pop("AA") == (4, pytest.approx(0.5), pytest.approx(0.1), pytest.approx(0, abs=1e-9))
+    assert got == {"BB": (2, None, None, None), "CC": (4, None, None, None), "EE": (3, None, None, None)}
+
+
+def test_closed_entries_are_the_nearest():
+    """Against the projection along all directions that keep every sum."""
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 8):
+        entries, weights = rng.normal(0, 1e4, (n, 5)), np.where(rng.random((n, 5)) < 0.2, 1e6, rng.uniform(1, 1e5, (n, 5)))
+        columns = rng.normal(0, 100, 5)
+        columns -= columns.mean()
+        got = flow_of_funds.close(entries, weights, columns)
+        assert got.sum(axis=1) == pytest.approx(0, abs=1e-6) and got.sum(axis=0) == pytest.approx(columns, abs=1e-6)
+        for i in range(n - 1):
+            for j in range(4):  # swaps between neighbours span everything that keeps the sums
+                change = (got - entries)[i : i + 2, j : j + 2] / weights[i : i + 2, j : j + 2]
+                assert change[0, 0] - change[0, 1] - change[1, 0] + change[1, 1] == pytest.approx(0, abs=1e-9)
+
+
+def test_flow_of_funds_closes_and_fills_gaps_first(spark):
+    sectors = ("S11", "S12", "S13", "S14_S15", "S2")
+    nf = _nf(spark, *[("PAID", s, "B9", t, v) for t in (Q1, Q2) for s, v in zip(sectors, (5.0, 0.0, -4.0, 3.0, 1.0), strict=True) if (t, s) != (Q2, "S2")])
+    flows = _fin(spark, ("S11", "ASS", "F2", Q1, 4.0), ("S12", "LIAB", "F2", Q1, None), ("S11", "LIAB", "F4", Q1, 2.0), ("S12", "ASS", "F4", Q1, 2.0), ("S11", "ASS", "F2", Q2, 4.0))
+    rows = flow_of_funds.balanced_flow_of_funds(nf, flows).collect()
+    assert {r.time for r in rows} == {Q1} and len(rows) == 10  # Q2 lacks a net lending
+    assert {(r.item, r.sector): r.delivered for r in rows if r.delivered} == {("F2", "nfc"): -4.0, ("F4", "nfc"): 2.0, ("F4", "fc"): -2.0}
+    for item in ("F2", "F4"):
+        assert sum(r.balanced for r in rows if r.item == item) == pytest.approx(0, abs=0.003)
+    want = dict(zip(("nfc", "fc", "gov", "hh", "rest"), (-4.0, 1.0, 5.0, -2.0, 0.0), strict=True))
+    assert {s: pytest.approx(sum(r.balanced for r in rows if r.sector == s), abs=0.002) for s in want} == want
