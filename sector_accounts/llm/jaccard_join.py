@@ -226,15 +226,19 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     that repeat an id should have one text. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    every = store(prefixes(docs, shared_shingles(docs)), "shingle_prefixes")
+    sets = prefixes(docs, shared_shingles(docs))
+    # Rare shingles take about as much room as the texts, so they are found again when needed rather than stored.
+    every = store(sets.drop("rare"), "shingle_sets")
     linked = every.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-    sets = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("need", "rare", "frequent")).alias("s")).select("doc_id", "s.*")
-    found = components(rare_ties(sets).union(frequent_ties(sets)))
+    first = linked.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    # Only the first of equal sets is compared. With the size of the others' ids known, Spark leaves the prefixes in place while they are few.
+    others = store(linked.select("doc_id").distinct().join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_anti"), "equal_sets")
+    rare, frequent = (df.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull()).join(others, "doc_id", "left_anti") for df in (sets, every))
+    found = components(rare_ties(rare).union(frequent_ties(frequent)))
     families = found.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     families = families.union(families.select("family", "family").distinct())
     least = components(similar_links(docs, families))
 
-    first = linked.groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = first.join(least, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return every.select("doc_id", "n", "digest").join(first, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
