@@ -42,8 +42,13 @@ MAX_SHARED = 1 << 20
 #: Documents that may meet in one shingle of their prefixes; beyond it, they are tied to one of them.
 CROWD = 1024
 
-#: Documents of a family that are compared at once, on either side.
+#: Documents of a family that are compared at once, on either side, and the shingles that they hold together.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 19
+
+#: Bits of the map that tells documents in families from most others. Its size is fixed; the more
+#: documents are in families, the more others pass too.
+MAP_BITS = 1 << 25
 
 _MIX = 0x9E3779B97F4A7C15
 
@@ -208,11 +213,20 @@ def _links(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows of ``docs`` whose ``doc_id`` is in ``ids``, and of few others,
+    without moving any text."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)).alias("bit")
+    # At most MAP_BITS / 64 rows, so that broadcasting them is safe.
+    words = ids.select(bit).groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 AS int)))").alias("bits"))
+    return docs.select("doc_id", "text", bit).join(F.broadcast(words), F.expr("bit div 64 = word AND getbit(bits, cast(bit % 64 AS int)) = 1")).select("doc_id", "text")
+
+
 def similar_links(docs: DataFrame, families: DataFrame) -> DataFrame:
-    """Links that tie all similar documents of each family (``doc_id``, ``family``) together."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    texts = docs.join(placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    """Links that tie all similar documents of each family (``doc_id``, ``family``, ``n`` shingles) together."""
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")
+    placed = families.join(families.groupBy("family").agg(blocks), "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    texts = likely_members(docs, families).join(placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     keyed = texts.select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "text")
     return keyed.groupBy("family", "i", "j").applyInArrow(_links, "a long, b long").where("a != b")
 
@@ -237,7 +251,8 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = components(rare_ties(rare).union(frequent_ties(frequent)))
     families = found.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     families = families.union(families.select("family", "family").distinct())
-    least = components(similar_links(docs, families))
+    sizes = every.groupBy("doc_id").agg(F.max("n").alias("n"))
+    least = components(similar_links(docs, store(families.join(sizes, "doc_id"), "families")))
 
     first = first.join(least, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return every.select("doc_id", "n", "digest").join(first, "digest", "left").select(

@@ -112,7 +112,10 @@ def shingles(t: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents_are_grouped_as_by_brute_force(spark, docs, empty):
+@pytest.mark.parametrize(("block", "bits"), [(jaccard_join.BLOCK_SHINGLES, jaccard_join.MAP_BITS), (4000, 64)])
+def test_similar_documents_are_grouped_as_by_brute_force(spark, docs, empty, monkeypatch, block, bits):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(jaccard_join, "MAP_BITS", bits)
     rng = np.random.default_rng(2)
     base = [f"w{i}" for i in rng.integers(0, 500, 120)]
     edits = [" ".join(w if rng.random() > 0.015 else "edit" + str(k) for w in base) for k in range(300)]
@@ -140,6 +143,13 @@ def test_both_deduplications_keep_one_row_of_each_text(spark):
         assert len(found) == len(kept) and set(found) == kept
 
 
+def test_map_of_ids_passes_every_member_and_few_others(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "'text' AS text", "1 AS bit")
+    found = jaccard_join.likely_members(docs, docs.where("doc_id % 7 = 0").select("doc_id"))
+    ids = {r.doc_id for r in found.collect()}
+    assert ids >= {i for i in range(-5000, 5000) if i % 7 == 0} and len(ids) < 1450
+
+
 def test_components_of_a_long_path(spark):
     found = components(spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b").union(spark.createDataFrame([(100, 99)])))
     assert {r.id: r.component for r in found.collect()} == dict.fromkeys(range(1, 60), 0) | {100: 99}
