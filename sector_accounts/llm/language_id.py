@@ -17,12 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sector_accounts.llm.samples import held_out
 from sector_accounts.sources.tables import read_table, store
 
-#: Labelled documents of each language that the classifier is fitted on at most.
+#: Labelled documents of each language that the classifier is fitted on: about so many, or all if there are fewer.
 SAMPLE_PER_LANGUAGE = 1000
 
 #: Centroids of each language at most, and the share of its texts that one must stand for. A few
@@ -124,11 +123,11 @@ class LanguageModel:
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) outside the held-out third: for each
-    language the ``per_language`` documents that come first by a hash of their id. NULL
+    language about ``per_language`` documents, chosen by a hash of their id. NULL
     languages are left out; without any labelled text the model knows no language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang")
-    chosen = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id").distinct()
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    chosen = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), "size") < per_language).select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +135,7 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMod
                     if (counts := trigrams(text)) is not None]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["lang", "counts"])
 
-    # At most per_language ids of each language, so that broadcasting them is safe.
+    # About per_language ids of each language, so that broadcasting them is safe.
     sample = docs.where(F.col("lang").isNotNull()).join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
     sample = store(sample.mapInArrow(count, "lang string, counts binary"), "language_sample")
 
