@@ -5,6 +5,9 @@ is dealt into parts, all differences lie in at most two of them: every choice of
 out in turn, and what remains of a word is one of its signatures. Near words share a signature,
 so an equality join finds all pairs, and the edit distance confirms them. Signatures keep their
 letters in the order of the word, so that anagrams seldom meet.
+
+A vocabulary takes little room in its file and many times that in memory, and it has many signatures
+a word. So the joins are merge joins: no table of words is ever sent to all tasks.
 """
 
 from __future__ import annotations
@@ -63,13 +66,18 @@ def signatures(word: Column, parts: list[str]) -> Column:
     return F.array(*replaced, *[F.xxhash64(F.lit(i), F.translate(word, a, "")) for i, a in enumerate(parts)])
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """(``word``, ``near``, ``near_n``): all pairs of words, in both orders, that differ by exactly one
+def near_pairs(words: DataFrame) -> DataFrame:
+    """(``word``, ``n``, ``near``, ``near_n``): all pairs of words, the smaller first, that differ by exactly one
     inserted, deleted or replaced code point."""
     signed = words.select("word", "n", F.explode(signatures(F.col("word"), _parts(words))).alias("signature"))
     other = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
     close = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = store(signed.join(other, "signature").where(close).select("word", "n", "near", "near_n").distinct(), "near_words")
+    return signed.join(other.hint("merge"), "signature").where(close).select("word", "n", "near", "near_n").distinct()
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """(``word``, ``near``, ``near_n``): the same pairs in both orders."""
+    pairs = store(near_pairs(words), "near_words")
     return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "n"))
 
 
@@ -82,7 +90,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     state = store(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         after = state.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        stepped = store(state.join(after, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        stepped = store(state.join(after.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         state = stepped.select("word", "root")
         if stepped.where("moved").isEmpty():
             return state
@@ -99,8 +107,8 @@ def group_variants(words: DataFrame) -> DataFrame:
     words = store(words.select("word", "n"), "vocabulary")
     best = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     is_form = -F.col("best.less") >= 2 * F.col("n")
-    found = store(words.join(best, "word", "left").select(
+    found = store(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(is_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(is_form, -F.col("best.less")).alias("form_n"),
     ), "word_forms")
     roots = _roots(found.where(F.col("form").isNotNull()))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -47,3 +47,10 @@ def test_words_of_odd_texts(spark):
 
 def test_empty_vocabulary(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_signatures_are_never_sent_to_all_tasks(spark):
+    words = spark.createDataFrame([("harbour", 9), ("harbor", 3)], "word string, n long")
+    pairs = spelling.near_pairs(words)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("harbor", 3, "harbour", 9)]
