@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from sector_accounts.operators import stocks
 from sector_accounts.operators.current import latest_observations
 from sector_accounts.plans import identity_checks, profiling
 from sector_accounts.sources.tables import read_table
@@ -40,3 +43,12 @@ def test_identity_jobs_stay_in_the_jvm(spark, capsys):
                 identity_checks.w2w_symmetry, identity_checks.totals_check):
         plan = _plan(job(spark, root), capsys)
         assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan), job.__name__
+
+
+@pytest.mark.parametrize("bridge", [stocks.stocks_bridge, stocks.stocks_bridge_by_instrument])
+def test_flows_are_never_sent_to_all_tasks(spark, capsys, bridge):
+    tables = [read_table(spark, data_root("sf0.001"), name) for name in ("f_bs", "f_tr", "f_gl", "f_oc")]
+    plan = _plan(bridge(*tables), capsys)
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan, re.M)
+    # The one that may be is the list of countries with mixed stock codes.
+    assert joins.count("SortMergeJoin") == 2 and joins.count("BroadcastHashJoin") == (bridge is stocks.stocks_bridge)
