@@ -119,18 +119,21 @@ def select_codes(codelists: DataFrame, max_instruments: int = 40) -> DataFrame:
 def invalid_codes(df: DataFrame, codelists: DataFrame, dims: Sequence[str], max_allowed: int = 8) -> DataFrame:
     """Codes used in ``df`` that their dimension's code list does not allow.
 
-    Usage is counted per (dataset, dim, code) before any join. A dimension passes when the
-    dataset has no such dimension or lists only a NULL code.
+    Usage is counted per series first, so that codes are taken apart once a series and not once
+    a row, then per (dataset, dim, code), before any join. A dimension passes when the dataset
+    has no such dimension or lists only a NULL code.
     """
     used = (
-        df.select(
+        df.groupBy("dataset", *dims).agg(F.count(F.lit(1)).alias("n"))
+        .select(
             "dataset",
+            "n",
             F.explode(F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).alias("code")) for d in dims])).alias("_u"),
         )
-        .select("dataset", "_u.dim", "_u.code")
+        .select("dataset", "n", "_u.dim", "_u.code")
         .where(F.col("code").isNotNull())
         .groupBy("dataset", "dim", "code")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
     )
     listed = codelists.where(F.col("code").isNotNull())
     lists = listed.groupBy("dataset", "dim").agg(
