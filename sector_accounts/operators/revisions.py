@@ -16,14 +16,15 @@ def revision_analysis(df: DataFrame, dims: Sequence[str] | None = None) -> DataF
 
     A vintage is a ``last_update`` text; rows without one or without a value don't count, and of several
     values in one vintage the greatest does. Only quarters with at least two vintages count, and only
-    series with such a quarter give a row. Rows are shuffled once, by series: vintages, quarters and series are
-    then aggregated in place.
+    series with such a quarter give a row. Rows are shuffled once, by series: quarters and series are then
+    aggregated in place, each quarter from all its rows at once.
     """
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
     known = df.select(*dims, "time", "last_update", clean_value("value").alias("value")).where((F.col("last_update") != "") & F.col("value").isNotNull())
-    vintages = known.repartition(*dims).groupBy(*dims, "time", "last_update").agg(F.max("value").alias("value"))
-    quarters = vintages.groupBy(*dims, "time").agg(
-        F.count(F.lit(1)).alias("n"), (F.max_by("value", "last_update") - F.min_by("value", "last_update")).alias("change")
+    latest = F.max_by("value", F.struct("last_update", "value"))
+    first = F.min_by("value", F.struct("last_update", -F.col("value")))
+    quarters = known.repartition(*dims).groupBy(*dims, "time").agg(
+        F.size(F.collect_set("last_update")).cast("long").alias("n"), (latest - first).alias("change")
     ).where("n > 1").withColumn("revision", F.round("change", 6).cast(SUM_TYPE))
     size = F.abs("revision")
     return quarters.groupBy(*dims).agg(

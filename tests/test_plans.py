@@ -7,9 +7,9 @@ import re
 
 import pytest
 
-from sector_accounts.operators import stocks
+from sector_accounts.operators import revisions, stocks
 from sector_accounts.operators.current import latest_observations
-from sector_accounts.plans import identity_checks, profiling
+from sector_accounts.plans import codes, identity_checks, profiling
 from sector_accounts.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -52,3 +52,14 @@ def test_flows_are_never_sent_to_all_tasks(spark, capsys, bridge):
     joins = re.findall(r"^\(\d+\) (\w+Join)", plan, re.M)
     # The one that may be is the list of countries with mixed stock codes.
     assert joins.count("SortMergeJoin") == 2 and joins.count("BroadcastHashJoin") == (bridge is stocks.stocks_bridge)
+
+
+def test_codes_are_taken_apart_once_a_series(spark):
+    plan = codes.invalid_codes(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    assert "Aggregate" in "".join(plan[at + 1 : at + 3])
+
+
+def test_vintages_are_grouped_once_a_quarter(spark):
+    plan = revisions.revision_analysis(read_table(spark, data_root("sf0.001"), "nf_tr"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2
