@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sector_accounts.operators import slices
 from sector_accounts.schemas import observation_schema
 from sector_accounts.sources import archive, datasets, fetch_log, sdmx_csv, sdmx_xml
-from sector_accounts.sources.tables import kept_path, read_table, scratch_path, store
+from sector_accounts.sources.tables import gather, kept_path, read_table, scratch_path, store
 
 
 def fetch_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def ingest_nf_payloads(spark: SparkSession, root: str) -> DataFrame:
     sdmx_csv.rejected(decoded).write.parquet(scratch_path(spark, "quarantine", "payload_lines"))
     obs = sdmx_csv.observations(decoded)
     path = scratch_path(spark, "datasets", "nf_tr_ingested")
-    obs.write.partitionBy("geo").parquet(path)
+    gather(obs, "geo").write.partitionBy("geo").parquet(path)
     return spark.read.schema(obs.schema).parquet(path).select(*obs.columns)
 
 
