@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from sector_accounts.functions.values import clean_value
 from sector_accounts.operators import current as current_ops
 from sector_accounts.operators import profile
 from sector_accounts.schemas import OBSERVATION_DIMENSIONS, OBSERVATION_TABLES, PROVIDER_TABLES, observation_schema
@@ -101,23 +101,20 @@ def observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Repeated rows and conflicting series-quarters per table and country.
 
     The rows of every conflicting series-quarter are stored for review below the shared
-    folder (``quarantine/conflicts/<table>``). Each table is aggregated once: the
-    per-series-quarter result is kept while the quarantine and the per-country summary
-    are written from it, and the stored summaries are returned.
+    folder (``quarantine/conflicts/<table>``), and so are the summaries per country, which
+    are returned.
     """
-    paths = []
-    for name in OBSERVATION_TABLES:
-        df = read_table(spark, root, name)
-        dims = list(OBSERVATION_DIMENSIONS[name])
-        series = current_ops.conflict_series(df, dims).persist(StorageLevel.MEMORY_AND_DISK)
-        keys = series.where("conflicting").select(*dims, "time")
-        rows = current_ops.join_on_keys(df.withColumn("value", clean_value("value")), keys, [*dims, "time"], "left_semi")
-        rows.write.partitionBy("geo").parquet(scratch_path(spark, "quarantine", "conflicts", name))
-        path = scratch_path(spark, "profiles", "conflicts", name)
-        current_ops.conflict_summary(series, name).write.parquet(path)
-        series.unpersist()
-        paths.append(path)
-    return spark.read.parquet(*paths)
+    paths = {name: scratch_path(spark, "profiles", "conflicts", name) for name in OBSERVATION_TABLES}
+
+    def check(name: str) -> None:
+        df, dims = read_table(spark, root, name), OBSERVATION_DIMENSIONS[name]
+        current_ops.conflicting_rows(df, dims).write.parquet(scratch_path(spark, "quarantine", "conflicts", name))
+        current_ops.conflict_summary(current_ops.conflict_series(df, dims), name).write.parquet(paths[name])
+
+    # The tables are independent, so a small table's jobs fill cores that a large one leaves idle.
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        list(pool.map(check, paths))
+    return spark.read.parquet(*paths.values())
 
 
 def _conflicts_sql() -> str:
