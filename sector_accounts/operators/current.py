@@ -22,6 +22,12 @@ def _stamp(col: str = "last_update") -> Column:
     return F.nullif(F.col(col), F.lit(""))
 
 
+def latest_pick() -> Column:
+    """What the latest revision of a series and quarter has the greatest of."""
+    # A struct's NULL fields compare as lowest.
+    return F.struct(_stamp().alias("last_update"), clean_value("value").alias("value"), "dataset")
+
+
 def series_columns(dims: Sequence[str]) -> list[str]:
     """The columns that rows of a series are dealt out and sorted by: ``dims`` without the frequency, which
     is nearly always the same, and the country first."""
@@ -36,13 +42,11 @@ def latest_observations(df: DataFrame, dims: Sequence[str] | None = None) -> Dat
     input row of the series and quarter. NULL dimension codes are values of their own.
     """
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
-    # A struct's NULL fields compare as lowest.
-    pick = F.struct(_stamp().alias("last_update"), clean_value("value").alias("value"), "dataset")
     series = series_columns(dims)
     return (
         df.repartition(*series)
         .groupBy(*series, "time", *[d for d in dims if d not in series])
-        .agg(F.max(pick).alias("_pick"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.max(latest_pick()).alias("_pick"), F.count(F.lit(1)).alias("n_rows"))
         .select(*dims, "time", "_pick.value", "_pick.dataset", "_pick.last_update", "n_rows")
     )
 

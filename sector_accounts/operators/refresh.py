@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_accounts.operators.current import latest_pick, series_columns
 from sector_accounts.schemas import OBSERVATION_DIMENSIONS
 
 
@@ -44,18 +45,23 @@ def updated_codelists(release: DataFrame, codelists: DataFrame) -> DataFrame:
     return others.select(*release.columns).unionByName(release.where(F.col("dim").isNotNull()))
 
 
-def compare_replies(replies: DataFrame, current: DataFrame) -> DataFrame:
+def compare_replies(replies: DataFrame, delivered: DataFrame) -> DataFrame:
     """Current observations beside what the provider last replied, one row per series and quarter of either.
 
+    ``delivered`` may hold several revisions of a series and quarter: the latest counts, as in the current view. It is
+    made current here, since one grouping then does for both.
+
     ``replies`` are observations with ``payload_id`` and ``fetched_at``, in any order and possibly repeated: the latest
     fetch counts, then the greatest id and value. ``status`` is NULL without a reply, else ``new``, ``outdated`` (the
     stored row was released after the day of the fetch), ``same`` or ``revised``. ``value``, ``dataset`` and
     ``last_update`` are those to keep.
     """
-    key = [*OBSERVATION_DIMENSIONS["nf_tr"], "time"]
-    stored = current.select(*key, F.struct("value", "dataset", "last_update").alias("stored"))
-    reply = replies.groupBy(*key).agg(F.max(F.struct("fetched_at", "payload_id", "value", "dataset")).alias("reply"))
-    both = stored.unionByName(reply, allowMissingColumns=True).groupBy(*key).agg(F.max("stored").alias("stored"), F.max("reply").alias("reply"))
+    dims = OBSERVATION_DIMENSIONS["nf_tr"]
+    key, series = [*dims, "time"], series_columns(dims)
+    stored = delivered.select(*key, latest_pick().alias("stored"))
+    reply = replies.select(*key, F.struct("fetched_at", "payload_id", "value", "dataset").alias("reply"))
+    rows = stored.unionByName(reply, allowMissingColumns=True).repartition(*series)
+    both = rows.groupBy(*series, "time", *[d for d in dims if d not in series]).agg(F.max("stored").alias("stored"), F.max("reply").alias("reply"))
     status = (
         F.when(F.col("reply").isNull(), F.lit(None))
         .when(F.col("stored").isNull(), "new")

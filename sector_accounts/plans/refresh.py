@@ -80,8 +80,8 @@ def refresh_observations(spark: SparkSession, root: str) -> DataFrame:
 
     The whole table with new quarters added and changed values replaced is stored as ``nf_tr``.
     """
-    current = current_rows(_upper_direction(read_table(spark, root, "nf_tr")))
-    compared = store(refresh.compare_replies(read_new_replies(spark, root), current), "compared_replies")
+    delivered = _upper_direction(read_table(spark, root, "nf_tr"))
+    compared = store(refresh.compare_replies(read_new_replies(spark, root), delivered), "compared_replies")
     columns = [f.name for f in observation_schema("nf_tr").fields]
     store(compared.select(*columns), "nf_tr", "geo")
     return compared.where(F.col("status").isNotNull()).select(*OBSERVATION_DIMENSIONS["nf_tr"], "time", "stored_value", "reply_value", "value", "status")

@@ -99,3 +99,12 @@ def test_merged_table_keeps_other_rows(spark):
     replies = current.selectExpr("* EXCEPT (value, last_update, s_adj)", "'NSA' AS s_adj", "1L AS payload_id", "timestamp_ntz'2024-01-05' AS fetched_at", "3D AS value")
     rows = {(r.s_adj, r.value, r.last_update, r.status) for r in refresh.compare_replies(replies, current).collect()}
     assert rows == {(None, 9.0, "x", None), ("NSA", 3.0, "2024-01-05T00:00:00", "new")}
+
+
+def test_replies_meet_the_latest_of_several_revisions(spark):
+    # One series and quarter, delivered twice; the older revision has the greater value.
+    revisions = [("Q", "U", "RECV", "S1", "D1", None, "PL", dt.date(2020, 1, 1), v, "NF", stamp) for v, stamp in ((9.0, "2024-01-01"), (2.0, "2024-01-02"))]
+    delivered = spark.createDataFrame(revisions, observation_schema("nf_tr"))
+    replies = delivered.limit(1).selectExpr("* EXCEPT (value, last_update)", "1L AS payload_id", "timestamp_ntz'2024-01-05' AS fetched_at", "3D AS value")
+    rows = [(r.stored_value, r.reply_value, r.value, r.status) for r in refresh.compare_replies(replies, delivered).collect()]
+    assert rows == [(2.0, 3.0, 3.0, "revised")]
