@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a worker handles at once, unless a single text is longer.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: int = 1, most: int = SLICE) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each word, with the white space before it, occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 0, 4 * SLICE):
+        for batch in by_size(batches, 0, 8 * SLICE):
             seen = split_parts(batch.column(0)).flatten().value_counts()
             yield pa.RecordBatch.from_arrays(seen.flatten(), ["word", "n"])
 
@@ -77,7 +77,7 @@ def _encoder(spec: str, lexicon: str) -> Callable[[Iterator[pa.RecordBatch]], It
         if lexicon not in _lexicons:
             _lexicons.clear()
             _lexicons[lexicon] = Lexicon(SparkFiles.get(lexicon))
-        for batch in by_size(batches):
+        for batch in by_size(batches, most=2 * SLICE):
             ends, ids = encode_column(split_parts(batch.column(1)), ids_of)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])

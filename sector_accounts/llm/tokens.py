@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces whose ids a worker keeps at most; beyond it, it starts over.
-MEMO_SIZE = 1 << 19
+MEMO_SIZE = 1 << 18
 
 #: A word as most words are: letters, maybe after a blank, then ASCII punctuation.
 PLAIN = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-`{-~]*)")

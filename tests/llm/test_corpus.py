@@ -316,3 +316,8 @@ def test_slices_hold_all_rows_and_little_text():
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
     slices = list(by_size([batch, batch.slice(0, 0), batch.slice(4, 3)], most=100))
     assert [s.column(0).to_pylist() for s in slices] == [[0, 1, 2, 3], [4], [5, 6], [7], [4], [5, 6]]
+
+
+def test_a_worker_handles_two_megabytes_of_text_at_once():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(["a" * (1 << 20)] * 8)], ["id", "text"])
+    assert [s.num_rows for s in by_size([batch])] == [2, 2, 2, 2]
