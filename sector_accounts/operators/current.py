@@ -10,6 +10,7 @@ change to the quarter before) needs no further shuffle or sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from sector_accounts.functions.values import clean_value, count_if
 from sector_accounts.schemas import dimensions_of
 
+# About 300 MB while they are sorted.
+ROWS_OF_A_TASK = 1_000_000
+
 
 def _stamp(col: str = "last_update") -> Column:
     return F.nullif(F.col(col), F.lit(""))
@@ -34,6 +38,16 @@ def series_columns(dims: Sequence[str]) -> list[str]:
     return sorted((d for d in dims if d != "freq"), key=lambda d: d != "geo") or list(dims)
 
 
+def by_series(df: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Rows dealt out by ``series``, the same number of partitions to every core and at most about
+    ``ROWS_OF_A_TASK`` rows in each. A larger table thus gives more tasks, not larger ones that spill.
+
+    Spark's own choice goes by compressed bytes, of which rows that repeat their codes have very few.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * max(1, ceil(df.count() / (cores * ROWS_OF_A_TASK))), *series)
+
+
 def latest_observations(df: DataFrame, dims: Sequence[str] | None = None) -> DataFrame:
     """One row per series and quarter, the latest revision winning.
 
@@ -44,7 +58,7 @@ def latest_observations(df: DataFrame, dims: Sequence[str] | None = None) -> Dat
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
     series = series_columns(dims)
     return (
-        df.repartition(*series)
+        by_series(df, series)
         .groupBy(*series, "time", *[d for d in dims if d not in series])
         .agg(F.max(latest_pick()).alias("_pick"), F.count(F.lit(1)).alias("n_rows"))
         .select(*dims, "time", "_pick.value", "_pick.dataset", "_pick.last_update", "n_rows")
@@ -63,7 +77,7 @@ def conflict_series(df: DataFrame, dims: Sequence[str] | None = None) -> DataFra
     reduced in place to distinct rows with their multiplicity and to series-quarters."""
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
     series = series_columns(dims)
-    clean = df.withColumn("value", clean_value("value")).repartition(*series)
+    clean = by_series(df.withColumn("value", clean_value("value")), series)
     distinct_rows = clean.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return distinct_rows.groupBy(*dims, "time").agg(
         F.sum("copies").alias("n_rows"),
@@ -78,7 +92,7 @@ def conflicting_rows(df: DataFrame, dims: Sequence[str] | None = None) -> DataFr
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
     series = series_columns(dims)
     copies = Window.partitionBy(*series, "time", *[d for d in dims if d not in series])
-    rows = df.withColumn("value", clean_value("value")).repartition(*series)
+    rows = by_series(df.withColumn("value", clean_value("value")), series)
     spread = rows.withColumn("_lo", F.min("value").over(copies)).withColumn("_hi", F.max("value").over(copies))
     return spread.where(F.col("_lo") < F.col("_hi")).select(*df.columns)
 

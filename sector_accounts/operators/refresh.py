@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sector_accounts.operators.current import latest_pick, series_columns
+from sector_accounts.operators.current import by_series, latest_pick, series_columns
 from sector_accounts.schemas import OBSERVATION_DIMENSIONS
 
 
@@ -60,7 +60,7 @@ def compare_replies(replies: DataFrame, delivered: DataFrame) -> DataFrame:
     key, series = [*dims, "time"], series_columns(dims)
     stored = delivered.select(*key, latest_pick().alias("stored"))
     reply = replies.select(*key, F.struct("fetched_at", "payload_id", "value", "dataset").alias("reply"))
-    rows = stored.unionByName(reply, allowMissingColumns=True).repartition(*series)
+    rows = by_series(stored.unionByName(reply, allowMissingColumns=True), series)
     both = rows.groupBy(*series, "time", *[d for d in dims if d not in series]).agg(F.max("stored").alias("stored"), F.max("reply").alias("reply"))
     status = (
         F.when(F.col("reply").isNull(), F.lit(None))

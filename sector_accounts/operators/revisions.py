@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_accounts.functions.values import SUM_TYPE, clean_value, count_if
+from sector_accounts.operators.current import by_series
 from sector_accounts.schemas import dimensions_of
 
 
@@ -23,7 +24,7 @@ def revision_analysis(df: DataFrame, dims: Sequence[str] | None = None) -> DataF
     known = df.select(*dims, "time", "last_update", clean_value("value").alias("value")).where((F.col("last_update") != "") & F.col("value").isNotNull())
     latest = F.max_by("value", F.struct("last_update", "value"))
     first = F.min_by("value", F.struct("last_update", -F.col("value")))
-    quarters = known.repartition(*dims).groupBy(*dims, "time").agg(
+    quarters = by_series(known, dims).groupBy(*dims, "time").agg(
         F.size(F.collect_set("last_update")).cast("long").alias("n"), (latest - first).alias("change")
     ).where("n > 1").withColumn("revision", F.round("change", 6).cast(SUM_TYPE))
     size = F.abs("revision")

@@ -11,7 +11,7 @@ from sector_accounts.operators import current, quality
 from sector_accounts.operators.stocks import stock_change
 from sector_accounts.plans import identity_checks
 from sector_accounts.sources.datasets import write_dataset
-from sector_accounts.sources.tables import read_table, scratch_path
+from sector_accounts.sources.tables import read_table, scratch_path, store
 from tests.conftest import data_root
 
 
@@ -46,6 +46,14 @@ def test_current_view_keeps_series_together_for_windows(spark):
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
 
 
+def test_larger_tables_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(current, "ROWS_OF_A_TASK", 100)
+    for countries in (100, 400):
+        rows = current.current_rows(store(_observations(spark, countries, 10), "observations"))
+        sizes = [r["count"] for r in rows.select("geo", F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        assert sum(sizes) == countries * 10 and max(sizes) <= 250
+
+
 def test_conflicting_rows_and_their_counts(spark):
     row = ("Q", "MIO_EUR", "S11", "ASS", "AF4", "PL", date(2020, 1, 1))
     rows = spark.createDataFrame(
