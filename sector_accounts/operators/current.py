@@ -48,26 +48,29 @@ def by_series(df: DataFrame, series: Sequence[str]) -> DataFrame:
     return df.repartition(cores * max(1, ceil(df.count() / (cores * ROWS_OF_A_TASK))), *series)
 
 
-def latest_observations(df: DataFrame, dims: Sequence[str] | None = None) -> DataFrame:
+def latest_observations(df: DataFrame, dims: Sequence[str] | None = None, together: Sequence[str] = ()) -> DataFrame:
     """One row per series and quarter, the latest revision winning.
 
+    A task gets whole series or, with ``together``, all rows that are equal in those key columns: sums by
+    them and further keys then need no shuffle of their own.
+
     The kept row has the greatest ``last_update`` compared as text, NULL and empty stamps
     lowest; among those the greatest value, NaN and NULL lowest. ``n_rows`` counts every
     input row of the series and quarter. NULL dimension codes are values of their own.
     """
     dims = list(dims or [d for d in dimensions_of(df.columns) if d != "time"])
-    series = series_columns(dims)
+    keys = list(together) or series_columns(dims)
     return (
-        by_series(df, series)
-        .groupBy(*series, "time", *[d for d in dims if d not in series])
+        by_series(df, keys)
+        .groupBy(*dict.fromkeys([*keys, *series_columns(dims), "time", *dims]))
         .agg(F.max(latest_pick()).alias("_pick"), F.count(F.lit(1)).alias("n_rows"))
         .select(*dims, "time", "_pick.value", "_pick.dataset", "_pick.last_update", "n_rows")
     )
 
 
-def current_rows(df: DataFrame, dims: Sequence[str] | None = None) -> DataFrame:
+def current_rows(df: DataFrame, dims: Sequence[str] | None = None, together: Sequence[str] = ()) -> DataFrame:
     """The current view without its row count, in the table's own column order."""
-    cur = latest_observations(df, dims)
+    cur = latest_observations(df, dims, together)
     return cur.select(*[c for c in df.columns if c in cur.columns])
 
 

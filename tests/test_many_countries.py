@@ -54,6 +54,11 @@ def test_larger_tables_give_more_tasks_not_larger_ones(spark, monkeypatch):
         assert sum(sizes) == countries * 10 and max(sizes) <= 250
 
 
+def test_sums_of_an_item_and_quarter_need_no_shuffle_of_their_own(spark):
+    plan = identity_checks.resources_uses(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_conflicting_rows_and_their_counts(spark):
     row = ("Q", "MIO_EUR", "S11", "ASS", "AF4", "PL", date(2020, 1, 1))
     rows = spark.createDataFrame(
