@@ -14,8 +14,9 @@ from sector_accounts.sources.tables import read_table, store
 
 
 def _current(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Current rows of tables whose codes are first spelled alike."""
-    return [current_rows(model_tables.standard_codes(read_table(spark, root, name))) for name in names]
+    """Current rows of tables whose codes are first spelled alike, those of an item and quarter together, as they are summed next."""
+    tables = [model_tables.standard_codes(read_table(spark, root, name)) for name in names]
+    return [current_rows(t, together=[c for c in ("geo", "na_item", "instrument", "time") if c in t.columns]) for t in tables]
 
 
 def _stored_unless_empty(df: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sector_accounts.operators import current, quality
 from sector_accounts.operators.stocks import stock_change
-from sector_accounts.plans import identity_checks
+from sector_accounts.plans import identity_checks, model
 from sector_accounts.sources.datasets import write_dataset
 from sector_accounts.sources.tables import read_table, scratch_path, store
 from tests.conftest import data_root
@@ -59,6 +59,12 @@ def test_sums_of_an_item_and_quarter_need_no_shuffle_of_their_own(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_model_tables_get_an_item_and_quarter_in_one_task(spark):
+    (rows,) = model._current(spark, data_root("sf0.001"), "f_tr")
+    tasks = rows.select("geo", "na_item", "time", F.spark_partition_id().alias("task")).groupBy("geo", "na_item", "time").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] == 1
+
+
 def test_conflicting_rows_and_their_counts(spark):
     row = ("Q", "MIO_EUR", "S11", "ASS", "AF4", "PL", date(2020, 1, 1))
     rows = spark.createDataFrame(
